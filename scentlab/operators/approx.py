@@ -1,10 +1,13 @@
 """Approximate aggregates for very large fact tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
-Greenwald-Khanna sketch (``percentile_approx``). Both are mergeable sketches:
-every task aggregates its own rows and only sketches are shuffled, so a key
-holding a large share of all rows (one club, one search type) costs one
-sketch per task rather than a skewed reducer.
+Distinct counts use the DataSketches HyperLogLog sketch (``hll_sketch_agg``)
+and quantiles the Greenwald-Khanna sketch (``percentile_approx``). Both are
+mergeable sketches held as one binary buffer: every task aggregates its own
+rows and only sketches are shuffled, so a key holding a large share of all
+rows (one club, one search type) costs one sketch per task rather than a
+skewed reducer. (``approx_count_distinct`` at 1% error keeps about 1,600 long
+fields per column in its aggregation buffer, which makes the generated code
+very large; the binary sketch avoids that.)
 """
 
 from __future__ import annotations
@@ -12,29 +15,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimates. 1% keeps three
-# standard deviations well inside a 5% tolerance.
-RSD = 0.01
+# log2 of the number of HyperLogLog buckets: 2**14 buckets give a relative
+# standard error of about 0.8%, so a 5% tolerance is more than six errors away.
+LG_K = 14
 # Quantile sketch accuracy: the rank error is at most n / ACCURACY.
 ACCURACY = 10_000
 
 
-def approx_overview(participants: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = LG_K):
+    """Estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_overview(participants: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Exact row count and estimated distinct breeds, handlers, organizers and dogs."""
     return participants.agg(
         F.count(F.lit(1)).alias("searches"),
-        F.approx_count_distinct("dog_breed", rsd).cast("double").alias("breeds"),
-        F.approx_count_distinct("handler", rsd).cast("double").alias("handlers"),
-        F.approx_count_distinct("organizer", rsd).cast("double").alias("organizers"),
-        F.approx_count_distinct("dog_full_name", rsd).cast("double").alias("dogs"),
+        approx_distinct("dog_breed", lg_k).alias("breeds"),
+        approx_distinct("handler", lg_k).alias("handlers"),
+        approx_distinct("organizer", lg_k).alias("organizers"),
+        approx_distinct("dog_full_name", lg_k).alias("dogs"),
     )
 
 
-def approx_dogs_per_organizer(participants: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_dogs_per_organizer(participants: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Exact rows and estimated distinct dogs per organizing club."""
     return participants.groupBy("organizer").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("dog_full_name", rsd).cast("double").alias("dogs"),
+        approx_distinct("dog_full_name", lg_k).alias("dogs"),
     )
 
 

@@ -182,26 +182,27 @@ def split_by_reasons(checked: DataFrame, out_path: str) -> tuple[str, str]:
 def dedupe_participants(participants: DataFrame) -> DataFrame:
     """Drop exact repeats, then keep one occurrence of each competition loaded more than once.
 
-    An occurrence is the rows of one (batch_id, comp_seq). Its signature is the
-    sorted list of (metadata, section_idx, row_idx, search_type, dog, points,
-    faults, time_s, placement, start_number) tuples; occurrences with equal
-    signatures are one competition and the one with the least
-    (batch_id, comp_seq) is kept. A competition is small, so collecting one
-    occurrence's tuples is bounded; occurrences are then grouped by signature
-    in a distributed hash aggregate.
+    An occurrence is the rows of one (batch_id, comp_seq). Exact repeats share
+    that key, so collecting each occurrence's rows as a set removes them in the
+    same aggregate. The occurrence's signature is the sorted list of
+    (metadata, section_idx, row_idx, search_type, dog, points, faults, time_s,
+    placement, start_number) tuples; occurrences with equal signatures are one
+    competition and the one with the least (batch_id, comp_seq) is kept, its
+    rows carried through the same aggregate and exploded back. Two shuffles
+    in all, and no group is larger than one competition.
     """
-    distinct_rows = participants.distinct()
-    tuple_cols = ["comp_date", "location", "comp_type", "comp_class", "organizer", "section_idx", "row_idx",
-                  "search_type", "dog_full_name", "points", "faults", "time_s", "placement", "start_number"]
-    signatures = distinct_rows.groupBy("batch_id", "comp_seq").agg(
-        F.array_sort(F.collect_list(F.struct(*tuple_cols))).alias("sig")
+    cols = participants.columns
+    sig_cols = ["comp_date", "location", "comp_type", "comp_class", "organizer", "section_idx", "row_idx",
+                "search_type", "dog_full_name", "points", "faults", "time_s", "placement", "start_number"]
+    occurrences = participants.groupBy("batch_id", "comp_seq").agg(
+        F.collect_set(F.struct(*[F.col(c) for c in cols])).alias("rows")
     )
-    keep = (
-        signatures.groupBy("sig")
-        .agg(F.min(F.struct("batch_id", "comp_seq")).alias("k"))
-        .select(F.col("k.batch_id").alias("batch_id"), F.col("k.comp_seq").alias("comp_seq"))
+    signed = occurrences.select(
+        "batch_id", "comp_seq", "rows",
+        F.array_sort(F.transform("rows", lambda r: F.struct(*[r[c].alias(c) for c in sig_cols]))).alias("sig"),
     )
-    return distinct_rows.join(keep, ["batch_id", "comp_seq"], "left_semi")
+    kept = signed.groupBy("sig").agg(F.min_by("rows", F.struct("batch_id", "comp_seq")).alias("rows"))
+    return kept.select(F.explode("rows").alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 __all__ = [

@@ -67,13 +67,16 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offered = edges.join(pair_labels, "pair").groupBy("node").agg(F.min("pl").alias("offer"))
         new = (
             labels.join(offered, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"))
+            .select(
+                "node",
+                F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
+                F.col("label").alias("_old"),
+            )
             .checkpoint(eager=True)
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return new
-        labels = new
+        labels = new.select("node", "label")
+        if new.filter(F.col("label") != F.col("_old")).isEmpty():
+            return labels
 
 
 def dog_identity_resolution(participants: DataFrame) -> DataFrame:
