@@ -83,5 +83,24 @@ def iso_date_prefix(col) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(c, 1, 10))
 
 
+def iso_date_number(col) -> Column:
+    """``yyyymmdd`` as an integer when the text starts with ``dddd-dd-dd``, else NULL.
+
+    Integers order like the ISO strings and aggregate with fixed-width
+    buffers, so minimum and maximum run as hash aggregates instead of sorting.
+    """
+    c = _c(col)
+    return F.when(
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+        (F.substring(c, 1, 4).cast("int") * 10000 + F.substring(c, 6, 2).cast("int") * 100 + F.substring(c, 9, 2).cast("int")),
+    )
+
+
+def iso_date_text(number) -> Column:
+    """Back from ``yyyymmdd`` to ``yyyy-mm-dd`` text (NULL stays NULL)."""
+    digits = F.lpad(_c(number).cast("string"), 8, "0")
+    return F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+
+
 def empty_if_null(col) -> Column:
     return F.coalesce(_c(col), F.lit(""))

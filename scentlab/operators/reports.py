@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scentlab.functions.text import is_blank, iso_date_prefix, ustrip
+from scentlab.functions.text import is_blank, iso_date_number, iso_date_text, ustrip
 from scentlab.operators.filters import dog_searches, filter_searches
 from scentlab.operators.ranking import position_within
 from scentlab.schemas import ROW_KEY
@@ -53,6 +53,10 @@ BUSIEST_DOG_SQL = """(
   GROUP BY dog_full_name ORDER BY count(*) DESC, dog_full_name LIMIT 1)"""
 
 
+def _date_or_null(col: str) -> Column:
+    return F.when(F.col(col).isNotNull(), iso_date_text(F.col(col)))
+
+
 def _round1(col: Column) -> Column:
     """Round to one decimal, ties to even on the value times ten (2.25 -> 2.2)."""
     return F.rint(col * 10) / 10
@@ -573,8 +577,8 @@ def class_progression(participants: DataFrame) -> DataFrame:
         (F.col("search_type") == "total") & F.col("comp_class").isin(CLASSES) & ~is_blank("dog_full_name")
     )
     return rows.groupBy("dog_full_name", "comp_class").agg(
-        F.min(iso_date_prefix("comp_date")).alias("first_date"), F.count(F.lit(1)).alias("starts")
-    )
+        F.min(iso_date_number("comp_date")).alias("_first"), F.count(F.lit(1)).alias("starts")
+    ).select("dog_full_name", "comp_class", _date_or_null("_first").alias("first_date"), "starts")
 
 
 _DUCK_ISO = "CASE WHEN regexp_matches(comp_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN substr(comp_date, 1, 10) END"
@@ -588,8 +592,7 @@ GROUP BY ALL"""
 
 def season_summary(participants: DataFrame) -> DataFrame:
     """Per year and class: competitions, total starts, distinct dogs and mean total points."""
-    iso = iso_date_prefix("comp_date")
-    rows = participants.filter((F.col("search_type") == "total") & iso.isNotNull())
+    rows = participants.filter((F.col("search_type") == "total") & iso_date_number("comp_date").isNotNull())
     return rows.groupBy(F.substring("comp_date", 1, 4).cast("int").alias("year"), "comp_class").agg(
         F.count_distinct("batch_id", "comp_seq").alias("competitions"),
         F.count(F.lit(1)).alias("starts"),
@@ -666,14 +669,15 @@ def organizer_report(participants: DataFrame) -> DataFrame:
     rewritten by Catalyst into an expand plus two aggregation phases keyed by
     (club, distinct value), so the hot club is spread over many tasks.
     """
-    iso = iso_date_prefix("comp_date")
+    iso = iso_date_number("comp_date")
     return participants.groupBy("organizer").agg(
         F.count_distinct("batch_id", "comp_seq").alias("competitions"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("dog_full_name").alias("dogs"),
-        F.min(iso).alias("first_date"),
-        F.max(iso).alias("last_date"),
-    )
+        F.min(iso).alias("_first"),
+        F.max(iso).alias("_last"),
+    ).select("organizer", "competitions", "n_rows", "dogs",
+             _date_or_null("_first").alias("first_date"), _date_or_null("_last").alias("last_date"))
 
 
 ORGANIZER_REPORT_SQL = f"""
