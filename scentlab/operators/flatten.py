@@ -179,30 +179,72 @@ def split_by_reasons(checked: DataFrame, out_path: str) -> tuple[str, str]:
     return f"{out_path}/status=clean", f"{out_path}/status=quarantine"
 
 
+SIGNATURE_COLUMNS = ["comp_date", "location", "comp_type", "comp_class", "organizer", "section_idx", "row_idx",
+                     "search_type", "dog_full_name", "points", "faults", "time_s", "placement", "start_number"]
+OCCURRENCE = ["batch_id", "comp_seq"]
+
+
+def _row_hashes() -> list[Column]:
+    """Three independent hashes of a row's signature tuple, each in [0, 2**31)."""
+    cols = [F.col(c) for c in SIGNATURE_COLUMNS]
+    return [F.pmod(F.xxhash64(F.lit(salt), *cols), F.lit(2**31 - 1)) for salt in ("a", "b", "c")]
+
+
 def dedupe_participants(participants: DataFrame) -> DataFrame:
     """Drop exact repeats, then keep one occurrence of each competition loaded more than once.
 
-    An occurrence is the rows of one (batch_id, comp_seq). Exact repeats share
-    that key, so collecting each occurrence's rows as a set removes them in the
-    same aggregate. The occurrence's signature is the sorted list of
-    (metadata, section_idx, row_idx, search_type, dog, points, faults, time_s,
-    placement, start_number) tuples; occurrences with equal signatures are one
-    competition and the one with the least (batch_id, comp_seq) is kept, its
-    rows carried through the same aggregate and exploded back. Two shuffles
-    in all, and no group is larger than one competition.
+    An occurrence is the rows of one (batch_id, comp_seq); its signature is the
+    multiset of (metadata, section_idx, row_idx, search_type, dog, points,
+    faults, time_s, placement, start_number) tuples, and occurrences with equal
+    signatures are one competition, of which the least (batch_id, comp_seq) is
+    kept.
+
+    No occurrence is gathered into one place, so an occurrence or a group of
+    copies holding a large share of all rows is handled like any other:
+
+    1. exact repeats collapse in a distributed ``distinct`` (partial per task);
+    2. each occurrence gets a fingerprint from mergeable aggregates - its row
+       count and three sums of independent row hashes - and the least
+       occurrence per fingerprint is the keeper;
+    3. every other occurrence with the keeper's fingerprint is checked exactly:
+       its per-tuple counts must equal the keeper's (a join on the tuple); only
+       rows of such pairs are counted.
+       Only confirmed copies are dropped, so a hash collision can never lose
+       a competition.
     """
-    cols = participants.columns
-    sig_cols = ["comp_date", "location", "comp_type", "comp_class", "organizer", "section_idx", "row_idx",
-                "search_type", "dog_full_name", "points", "faults", "time_s", "placement", "start_number"]
-    occurrences = participants.groupBy("batch_id", "comp_seq").agg(
-        F.collect_set(F.struct(*[F.col(c) for c in cols])).alias("rows")
+    rows = participants.distinct()
+    h1, h2, h3 = _row_hashes()
+    fingerprints = rows.groupBy(*OCCURRENCE).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), F.sum(h3).alias("_h3")
+    )
+    fp = ["_n", "_h1", "_h2", "_h3"]
+    keepers = fingerprints.groupBy(*fp).agg(F.min(F.struct(*OCCURRENCE)).alias("_k"))
+    candidates = (
+        fingerprints.join(keepers, fp)
+        .select(*OCCURRENCE, F.col("_k.batch_id").alias("_kb"), F.col("_k.comp_seq").alias("_kc"))
+        .filter((F.col("batch_id") != F.col("_kb")) | (F.col("comp_seq") != F.col("_kc")))
+    )
+    involved = candidates.select(*OCCURRENCE).unionByName(
+        candidates.select(F.col("_kb").alias("batch_id"), F.col("_kc").alias("comp_seq"))
+    ).distinct()
+    tup = F.struct(*[F.col(c) for c in SIGNATURE_COLUMNS]).alias("_t")
+    tuple_counts = (
+        rows.join(involved, OCCURRENCE, "left_semi")
+        .groupBy(*OCCURRENCE, tup)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    cand_counts = tuple_counts.join(candidates, OCCURRENCE)
+    keeper_counts = tuple_counts.select(
+        F.col("batch_id").alias("_kb"), F.col("comp_seq").alias("_kc"), "_t", F.col("_c").alias("_kcount")
     )
-    signed = occurrences.select(
-        "batch_id", "comp_seq", "rows",
-        F.array_sort(F.transform("rows", lambda r: F.struct(*[r[c].alias(c) for c in sig_cols]))).alias("sig"),
+    mismatched = (
+        cand_counts.join(keeper_counts, ["_kb", "_kc", "_t"], "left")
+        .filter(F.col("_kcount").isNull() | (F.col("_kcount") != F.col("_c")))
+        .select(*OCCURRENCE)
+        .distinct()
     )
-    kept = signed.groupBy("sig").agg(F.min_by("rows", F.struct("batch_id", "comp_seq")).alias("rows"))
-    return kept.select(F.explode("rows").alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    copies = candidates.select(*OCCURRENCE).join(mismatched, OCCURRENCE, "left_anti")
+    return rows.join(copies, OCCURRENCE, "left_anti")
 
 
 __all__ = [
