@@ -261,7 +261,7 @@ __all__ = [
 ]
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected results as SQL
 
 
 NORMALIZE_TIMES_SQL = f"""

@@ -3,7 +3,7 @@
 Every report is a lazy DataFrame plan: hash aggregates with partial (map-side)
 aggregation, filters pushed to the scan, and global statistics (minimum,
 maximum, the busiest dog) computed once as scalar subqueries rather than
-collected to the driver. Nothing here needs a Python worker.
+collected to the Spark driver. Nothing here needs a Python worker.
 
 Conventions shared by all reports:
 
@@ -33,7 +33,7 @@ def busiest_dog(participants: DataFrame) -> Column:
     """The registered name with the most total-section rows (ties: least name).
 
     Returned as a scalar-subquery column, so jobs that need "one dog" derive it
-    from the data without a round trip through the driver.
+    from the data without a round trip through the Spark driver.
     """
     return (
         participants.filter((F.col("search_type") == "total") & ~is_blank("dog_full_name"))

@@ -130,7 +130,7 @@ def sequential_elo(starts, base=1500.0, k=32.0):
 def test_rating_equals_sequential_elo(spark, data_root):
     p = tables.participant_results(spark, f"{data_root}/sf0.001")
     scored = rating.contest_scores(p)
-    # The sequential reference needs each dog at most once per competition.
+    # The one-at-a-time Elo run needs each dog at most once per competition.
     once = scored.groupBy("batch_id", "comp_seq", "dog_full_name").count().filter("count > 1")
     clean = p.join(once.select("batch_id", "comp_seq").distinct(), ["batch_id", "comp_seq"], "left_anti")
     starts = [r.asDict() for r in rating.contest_scores(clean).collect()]
