@@ -744,3 +744,67 @@ DOG_SEARCHES_SQL = f"SELECT * FROM participant_results WHERE dog_full_name = {BU
 NUMERIC_ROWS_SQL = """
 SELECT batch_id, comp_seq, section_idx, row_idx, start_number, placement FROM participant_results
 WHERE search_type = 'total' AND start_number IS NOT NULL AND placement IS NOT NULL"""
+
+
+# --------------------------------------------------------------------------- judges and teams
+
+
+def judge_leniency(participants: DataFrame) -> DataFrame:
+    """How generous each judge is: mean points given versus all judges of the same search type and class.
+
+    Over single searches (search type neither ``total`` nor ``''``), a row
+    counts once per distinct judge it names. ``leniency`` is the judge's mean
+    points minus the mean of every judged row of the same (search_type,
+    comp_class); both sides are grouped aggregates joined on the small
+    (search_type, comp_class) key.
+    """
+    rows = participants.filter(~F.col("search_type").isin("total", "") & F.col("points").isNotNull())
+    names = F.array_distinct(
+        F.filter(F.transform(F.split(F.col("judges"), ", ", -1), lambda s: ustrip(s)), lambda s: s != "")
+    )
+    judged = rows.select(F.explode(names).alias("judge"), "search_type", "comp_class", "points")
+    per_judge = judged.groupBy("judge", "search_type", "comp_class").agg(
+        F.count(F.lit(1)).alias("searches"), F.avg("points").alias("avg_points")
+    )
+    per_group = judged.groupBy("search_type", "comp_class").agg(F.avg("points").alias("group_avg_points"))
+    return per_judge.join(per_group, ["search_type", "comp_class"]).select(
+        "judge", "search_type", "comp_class", "searches", "avg_points", "group_avg_points",
+        (F.col("avg_points") - F.col("group_avg_points")).alias("leniency"),
+    )
+
+
+JUDGE_LENIENCY_SQL = f"""
+WITH r AS (SELECT *, list_distinct(list_filter(list_transform(string_split(judges, ', '),
+              lambda s: regexp_replace(s, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')), lambda s: s <> '')) AS js
+           FROM participant_results WHERE search_type NOT IN ('total', '') AND points IS NOT NULL),
+e AS (SELECT unnest(js) AS judge, search_type, comp_class, points FROM r),
+j AS (SELECT judge, search_type, comp_class, count(*) AS searches, avg(points) AS avg_points FROM e GROUP BY ALL),
+g AS (SELECT search_type, comp_class, avg(points) AS group_avg_points FROM e GROUP BY ALL)
+SELECT judge, j.search_type, j.comp_class, searches, avg_points, group_avg_points, avg_points - group_avg_points AS leniency
+FROM j JOIN g ON j.search_type = g.search_type AND j.comp_class = g.comp_class"""
+
+
+def handler_dog_pairs(participants: DataFrame) -> DataFrame:
+    """Team histories: per (handler, registered dog name) over total sections, both non-blank.
+
+    Starts, mean total points, best placement and the first and last ISO
+    competition dates of the team.
+    """
+    rows = filter_searches(participants).filter(~is_blank("handler") & ~is_blank("dog_full_name"))
+    iso = iso_date_number("comp_date")
+    return rows.groupBy("handler", "dog_full_name").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.avg("points").alias("avg_points"),
+        F.min("placement").alias("best_placement"),
+        F.min(iso).alias("_first"),
+        F.max(iso).alias("_last"),
+    ).select("handler", "dog_full_name", "starts", "avg_points", "best_placement",
+             _date_or_null("_first").alias("first_date"), _date_or_null("_last").alias("last_date"))
+
+
+HANDLER_DOG_PAIRS_SQL = f"""
+SELECT handler, dog_full_name, count(*) AS starts, avg(points) AS avg_points, min(placement) AS best_placement,
+       min({_DUCK_ISO}) AS first_date, max({_DUCK_ISO}) AS last_date
+FROM participant_results
+WHERE search_type = 'total' AND NOT ({_DUCK_BLANK.format(c='handler')}) AND NOT ({_DUCK_BLANK.format(c='dog_full_name')})
+GROUP BY handler, dog_full_name"""

@@ -147,3 +147,11 @@ def handler_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.competition_summary(_p(spark, data_dir))
+
+
+def judge_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.judge_leniency(_p(spark, data_dir))
+
+
+def handler_dog_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.handler_dog_pairs(_p(spark, data_dir))

@@ -184,3 +184,18 @@ def test_flatten_keeps_every_row(spark, data_root):
     assert flat.count() == n
     per_row = flat.groupBy("batch_id", "comp_seq", "section_idx", "row_idx").count().filter("count > 1").count()
     assert per_row == 0
+
+
+def test_field_strength_matches_ratings(spark, data_root):
+    p = tables.participant_results(spark, f"{data_root}/sf0.001")
+    ratings = rating.dog_rating(p)
+    strength = {(r.batch_id, r.comp_seq): r for r in rating.competition_field_strength(ratings).collect()}
+    by_comp = {}
+    for r in ratings.collect():
+        by_comp.setdefault((r.batch_id, r.comp_seq), []).append(r.rating_before)
+    assert set(strength) == set(by_comp)
+    for key, values in by_comp.items():
+        s = strength[key]
+        assert s.starters == len(values)
+        assert math.isclose(s.mean_rating, sum(values) / len(values), rel_tol=1e-12)
+        assert s.min_rating == min(values) and s.max_rating == max(values)
