@@ -241,7 +241,7 @@ TIME_BAND_OVER = (4, ">5min", 300.0)
 
 
 def time_bands(rows: DataFrame) -> DataFrame:
-    """Counts per fixed time band; zero and negative times are in no band."""
+    """Counts per fixed time band; zero, negative and NaN times are in no band."""
     t = F.col("time_s")
     idx = F.when(t <= 0, None)
     label = F.when(t <= 0, None)
@@ -251,7 +251,7 @@ def time_bands(rows: DataFrame) -> DataFrame:
     idx = idx.when(t > TIME_BAND_OVER[2], F.lit(TIME_BAND_OVER[0]))
     label = label.when(t > TIME_BAND_OVER[2], F.lit(TIME_BAND_OVER[1]))
     return (
-        rows.filter(t.isNotNull() & (t > 0))
+        rows.filter(t.isNotNull() & ~F.isnan(t) & (t > 0))
         .select(idx.alias("band_idx"), label.alias("band"))
         .groupBy("band_idx", "band")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -262,7 +262,7 @@ TIME_BANDS_SQL = """
 SELECT CASE WHEN time_s <= 30 THEN 0 WHEN time_s <= 60 THEN 1 WHEN time_s <= 120 THEN 2 WHEN time_s <= 300 THEN 3 ELSE 4 END AS band_idx,
        CASE WHEN time_s <= 30 THEN '<30s' WHEN time_s <= 60 THEN '30-60s' WHEN time_s <= 120 THEN '1-2min' WHEN time_s <= 300 THEN '2-5min' ELSE '>5min' END AS band,
        count(*) AS n
-FROM participant_results WHERE search_type = 'total' AND time_s > 0 GROUP BY ALL"""
+FROM participant_results WHERE search_type = 'total' AND time_s > 0 AND NOT isnan(time_s) GROUP BY ALL"""
 
 
 def _cut_edges(mn: Column, mx: Column, bins: int) -> Column:
