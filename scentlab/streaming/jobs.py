@@ -10,9 +10,11 @@ emitted twice and nothing is missed.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scentlab import schemas
 from scentlab.functions.html import page_elements
@@ -151,38 +153,61 @@ def stream_participant_totals(spark: SparkSession, data_dir: str, sink_root: str
 # --------------------------------------------------------------------------- page results
 
 
+ACCEPTED_PAGE = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+PAGE_STATE = T.StructType([T.StructField("fetched_at", T.TimestampType())])
+
+
+def _accept_newer_fn():
+    """The per-URL state function, built here so it is shipped to workers by value."""
+
+    def accept_newer(key, batches, state):
+        """Pass on the batch's latest successful fetch of a URL only if it is newer than any seen before."""
+        best = None
+        for pdf in batches:
+            if len(pdf):
+                top = pdf.loc[pdf["fetched_at"].idxmax()]
+                if best is None or top["fetched_at"] > best["fetched_at"]:
+                    best = top
+        if best is None:
+            return
+        if state.exists and state.get[0] >= best["fetched_at"]:
+            return
+        state.update((best["fetched_at"],))
+        yield pd.DataFrame({"url": [key[0]], "fetched_at": [best["fetched_at"]], "html": [best["html"]]})
+
+    return accept_newer
+
+
 def run_page_results(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
                      max_files: int | None = None) -> None:
     """Upsert result rows per section page as fetches arrive; a newer successful fetch replaces a page.
 
-    Each micro-batch keeps its latest successful fetch per section URL, drops
-    those not newer than the version already stored (versions of earlier
-    epochs only, so a replay decides the same way), parses the rest, and
-    writes their rows and versions as this epoch.
+    The latest accepted fetch time per URL is kept in the state store
+    (``applyInPandasWithState`` keyed by URL), so a micro-batch costs only its
+    own input: a fetch is accepted when it is newer than every earlier one of
+    its URL. Accepted pages are parsed in the sink and their rows and version
+    written as this epoch; readers take, per URL, the rows of its newest
+    version, so rows of a replaced page are retracted.
     """
     stream = _source(spark, source, schemas.FETCHED_PAGE, max_files)
+    ok = stream.filter(F.col("html").isNotNull() & F.col("url").contains("sok=")).select("url", "fetched_at", "html")
+    accepted = ok.groupBy("url").applyInPandasWithState(
+        _accept_newer_fn(), ACCEPTED_PAGE, PAGE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
     rows_root, versions_root = f"{sink_root}/rows", f"{sink_root}/versions"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        ok = batch.filter(F.col("html").isNotNull() & F.col("url").contains("sok="))
-        latest = ok.groupBy("url").agg(
-            F.max("fetched_at").alias("fetched_at"), F.max_by("html", "fetched_at").alias("html")
-        )
-        known = sinks.read_epochs(spark, versions_root, PAGE_VERSION, before=epoch_id).groupBy("url").agg(
-            F.max("fetched_at").alias("_known_at")
-        )
-        newer = (
-            latest.join(known, "url", "left")
-            .filter(F.col("_known_at").isNull() | (F.col("fetched_at") > F.col("_known_at")))
-            .drop("_known_at")
-            .persist()
-        )
-        parsed = page_elements(newer)
-        sinks.write_epoch(sections.result_rows(parsed, ["url"]), rows_root, epoch_id)
-        sinks.write_epoch(newer.select("url", "fetched_at"), versions_root, epoch_id)
-        newer.unpersist()
-
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+        pages = batch.persist()
+        parsed = page_elements(pages)
+        sinks.write_epoch(sections.result_rows(parsed, ["url", "fetched_at"]).drop("fetched_at"), rows_root, epoch_id)
+        sinks.write_epoch(pages.select("url", "fetched_at"), versions_root, epoch_id)
+        pages.unpersist()
+
+    _run(accepted.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
 
 
 def read_page_results(spark: SparkSession, sink_root: str) -> DataFrame:
