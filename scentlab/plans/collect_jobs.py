@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scentlab.functions.html import page_elements as parse_pages
 from scentlab.operators import collect, listings, pages, sections
 from scentlab.operators.listings import BASE_URL, DEFAULT_LIST_TYPES, DEFAULT_YEARS
+from scentlab.session import checkpoint_root
 from scentlab.sources import tables
 
 
@@ -63,8 +64,10 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_sections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Manifests of the new links (checkpointed: both the sections and the final filter read them) and their labelled sections."""
+    checkpoint_root(spark)
     fetched = tables.fetched_pages(spark, data_dir)
-    manifests = collect.attach_pages(new_links(spark, data_dir), fetched)
+    manifests = collect.attach_pages(new_links(spark, data_dir), fetched).checkpoint(eager=True)
     return manifests, collect.with_search_types(collect.competition_sections(manifests, fetched))
 
 
