@@ -14,6 +14,7 @@ from scentlab.functions.durations import DUCKDB_TIME_TO_SECONDS as _DUCK_T
 from scentlab.functions.durations import is_valid_time, time_to_seconds
 from scentlab.functions.text import empty_if_null, is_blank
 from scentlab.schemas import PARTICIPANT_COLUMNS, ROW_KEY
+from scentlab.session import materialize
 
 # Archive column -> fact-table column for competition metadata.
 META_COLUMNS = [
@@ -202,7 +203,8 @@ def dedupe_participants(participants: DataFrame) -> DataFrame:
     No occurrence is gathered into one place, so an occurrence or a group of
     copies holding a large share of all rows is handled like any other:
 
-    1. exact repeats collapse in a distributed ``distinct`` (partial per task);
+    1. exact repeats collapse in a distributed ``distinct`` (partial per task),
+       written once to the checkpoint folder because every later step reads it;
     2. each occurrence gets a fingerprint from mergeable aggregates - its row
        count and three sums of independent row hashes - and the least
        occurrence per fingerprint is the keeper;
@@ -212,7 +214,7 @@ def dedupe_participants(participants: DataFrame) -> DataFrame:
        Only confirmed copies are dropped, so a hash collision can never lose
        a competition.
     """
-    rows = participants.distinct()
+    rows = materialize(participants.distinct(), "dedupe-rows")
     h1, h2, h3 = _row_hashes()
     fingerprints = rows.groupBy(*OCCURRENCE).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), F.sum(h3).alias("_h3")

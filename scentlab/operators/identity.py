@@ -8,8 +8,9 @@ the connected components of that graph.
 Components are found without emitting pairs of names: the graph is kept
 bipartite (names - (handler, call name) pairs) and labelled by iterated
 minimum-label propagation. Each round is two grouped aggregates over the edge
-list; the labels are checkpointed every round so the lineage stays short,
-and rounds continue until no label changes.
+list; the labels are written to the checkpoint folder every round so the
+lineage stays short (the previous round's folder is then removed), and
+rounds continue until no label changes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlab.functions.text import normal_name
-from scentlab.session import checkpoint_root
+from scentlab.session import materialize, remove_materialized
 
 
 def dog_name_variants(participants: DataFrame) -> DataFrame:
@@ -58,25 +59,24 @@ def name_graph(participants: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label is the least node of the node's component in the bipartite graph."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "identity-labels")
+    edges = materialize(edges, "identity-edges")
     while True:
         pair_labels = edges.join(labels, "node").groupBy("pair").agg(F.min("label").alias("pl"))
         offered = edges.join(pair_labels, "pair").groupBy("node").agg(F.min("pl").alias("offer"))
-        new = (
-            labels.join(offered, "node", "left")
-            .select(
+        new = materialize(
+            labels.join(offered, "node", "left").select(
                 "node",
                 F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
                 F.col("label").alias("_old"),
-            )
-            .checkpoint(eager=True)
+            ),
+            "identity-labels",
         )
-        labels = new.select("node", "label")
+        remove_materialized(labels)
+        labels = new
         if new.filter(F.col("label") != F.col("_old")).isEmpty():
-            return labels
+            remove_materialized(edges)
+            return new.select("node", "label")
 
 
 def dog_identity_resolution(participants: DataFrame) -> DataFrame:

@@ -73,3 +73,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, survives lost executors (the
+    files sit on shared storage) and is columnar, so later steps read only
+    the columns they need. The returned DataFrame remembers its folder so an
+    iterative job can remove rounds it no longer needs (``remove_materialized``).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    out = spark.read.parquet(path)
+    out.scratch_folder = path
+    return out
+
+
+def remove_materialized(df) -> None:
+    """Delete the folder ``materialize`` wrote for ``df`` (and only such a folder)."""
+    path = getattr(df, "scratch_folder", None)
+    if path is None:
+        return
+    df.scratch_folder = None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
