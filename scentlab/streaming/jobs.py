@@ -95,9 +95,11 @@ def run_new_competitions(spark: SparkSession, source: str, archive: DataFrame, s
     """
     stream = _source(spark, source, schemas.LISTING_RESPONSE, max_files).filter(F.col("list_type") == "alla")
     links = listings.listing_links(stream)
-    keyed = links.withColumn("dedupe_key", F.coalesce(arr_key(F.col("url")), F.col("url")))
-    keys = listings.archived_keys(archive).withColumnRenamed("comp_key", "dedupe_key")
-    fresh = keyed.join(keys, "dedupe_key", "left_anti")
+    key = arr_key(F.col("url"))
+    keyed = links.withColumn("dedupe_key", F.coalesce(key, F.col("url"))).withColumn("_keyed", key.isNotNull())
+    # Only links that carry a key can match the archive; a keyless URL never does.
+    keys = listings.archived_keys(archive).select(F.col("comp_key").alias("dedupe_key"), F.lit(True).alias("_keyed"))
+    fresh = keyed.join(keys, ["dedupe_key", "_keyed"], "left_anti")
     earliest = fresh.groupBy("dedupe_key").agg(
         F.min(F.struct("fetched_at", "response_id", "anchor_idx", "url", "text", "year")).alias("o")
     ).select("dedupe_key", "o.url", "o.text", "o.year", F.col("o.fetched_at").alias("first_seen"))
