@@ -85,7 +85,7 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def run_new_competitions(spark: SparkSession, source: str, archive: DataFrame, sink_root: str, checkpoint: str,
-                         max_files: int | None = None) -> None:
+                         max_files: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> None:
     """Stream listing responses; keep, per competition key not archived, its earliest link.
 
     The earliest occurrence per key (least fetched_at, response_id, anchor_idx)
@@ -106,6 +106,8 @@ def run_new_competitions(spark: SparkSession, source: str, archive: DataFrame, s
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         sinks.write_epoch(batch, sink_root, epoch_id)
+        if sinks.due(epoch_id, compact_every):
+            sinks.compact(spark, sink_root, NEW_LINK, ["dedupe_key"], epoch_id)
 
     _run(earliest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -124,7 +126,7 @@ def stream_new_competitions(spark: SparkSession, data_dir: str, sink_root: str |
 
 
 def run_participant_totals(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
-                           max_files: int | None = None) -> None:
+                           max_files: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> None:
     """Running searches, scored searches and point sums per (class, search type)."""
     stream = _source(spark, source, schemas.PARTICIPANT, max_files)
     totals = stream.groupBy("comp_class", "search_type").agg(
@@ -135,6 +137,8 @@ def run_participant_totals(spark: SparkSession, source: str, sink_root: str, che
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         sinks.write_epoch(batch, sink_root, epoch_id)
+        if sinks.due(epoch_id, compact_every):
+            sinks.compact(spark, sink_root, TOTALS, ["comp_class", "search_type"], epoch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -185,7 +189,7 @@ def _accept_newer_fn():
 
 
 def run_page_results(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
-                     max_files: int | None = None) -> None:
+                     max_files: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> None:
     """Upsert result rows per section page as fetches arrive; a newer successful fetch replaces a page.
 
     The latest accepted fetch time per URL is kept in the state store
@@ -208,16 +212,28 @@ def run_page_results(spark: SparkSession, source: str, sink_root: str, checkpoin
         sinks.write_epoch(sections.result_rows(parsed, ["url", "fetched_at"]).drop("fetched_at"), rows_root, epoch_id)
         sinks.write_epoch(pages.select("url", "fetched_at"), versions_root, epoch_id)
         pages.unpersist()
+        if sinks.due(epoch_id, compact_every):
+            versions, rows = _page_state(spark, sink_root, before=epoch_id + 1)
+            sinks.write_base(rows, rows_root, epoch_id)
+            sinks.write_base(versions, versions_root, epoch_id)
 
     _run(accepted.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
 
 
+def _page_state(spark: SparkSession, sink_root: str, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Latest version per URL and the rows of exactly those versions (both with ``epoch``)."""
+    versions = sinks.latest_per_key(
+        sinks.read_epochs(spark, f"{sink_root}/versions", PAGE_VERSION, before), ["url"]
+    )
+    rows = sinks.read_epochs(spark, f"{sink_root}/rows", PAGE_ROW, before)
+    current_rows = rows.join(versions.select("url", sinks.EPOCH), ["url", sinks.EPOCH], "left_semi")
+    return versions, current_rows
+
+
 def read_page_results(spark: SparkSession, sink_root: str) -> DataFrame:
     """Rows of each section page's latest stored version."""
-    versions = sinks.read_epochs(spark, f"{sink_root}/versions", PAGE_VERSION)
-    latest = versions.groupBy("url").agg(F.max(sinks.EPOCH).alias(sinks.EPOCH))
-    rows = sinks.read_epochs(spark, f"{sink_root}/rows", PAGE_ROW)
-    return rows.join(latest, ["url", sinks.EPOCH], "left_semi").select(*[f.name for f in PAGE_ROW.fields])
+    _, rows = _page_state(spark, sink_root)
+    return rows.select(*[f.name for f in PAGE_ROW.fields])
 
 
 def stream_page_results(spark: SparkSession, data_dir: str, sink_root: str | None = None,

@@ -35,12 +35,13 @@ def test_participant_totals_any_batching_and_restart(spark, data_root, tmp_dir):
     sink, ckpt = f"{tmp_dir}/sink", f"{tmp_dir}/ckpt"
     for i in range(2):
         os.rename(f"{tmp_dir}/all/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
-    jobs.run_participant_totals(spark, src, sink, ckpt, max_files=1)
+    jobs.run_participant_totals(spark, src, sink, ckpt, max_files=1, compact_every=2)
     # Stop, new files arrive, restart from the same checkpoint.
     for i in range(2, 4):
         os.rename(f"{tmp_dir}/all/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
-    jobs.run_participant_totals(spark, src, sink, ckpt, max_files=1)
-    jobs.run_participant_totals(spark, src, sink, ckpt, max_files=1)
+    jobs.run_participant_totals(spark, src, sink, ckpt, max_files=1, compact_every=2)
+    jobs.run_participant_totals(spark, src, sink, ckpt, max_files=1, compact_every=2)
+    assert jobs.sinks.complete_bases(spark, sink) == [2]
     got = sorted(tuple(r) for r in jobs.read_participant_totals(spark, sink).collect())
     want = duck(d).execute(
         """SELECT comp_class, search_type, count(*), count(points), CAST(coalesce(sum(points), 0) AS BIGINT),
@@ -55,7 +56,7 @@ def test_new_competitions_earliest_occurrence(spark, data_root, tmp_dir):
     src = f"{tmp_dir}/src"
     split_table(f"{d}/listing_responses.parquet", src, 5, order_by="fetched_at", reverse=True)
     archive = spark.read.parquet(f"{d}/result_snapshots.parquet")
-    jobs.run_new_competitions(spark, src, archive, f"{tmp_dir}/sink", f"{tmp_dir}/ckpt", max_files=1)
+    jobs.run_new_competitions(spark, src, archive, f"{tmp_dir}/sink", f"{tmp_dir}/ckpt", max_files=1, compact_every=2)
     got = {r.dedupe_key: (r.url, r.text, r.year) for r in
            jobs.sinks.read_current(spark, f"{tmp_dir}/sink", jobs.NEW_LINK, ["dedupe_key"]).collect()}
 
@@ -80,7 +81,8 @@ def test_page_results_keep_latest_successful_fetch(spark, data_root, tmp_dir):
     src = f"{tmp_dir}/src"
     split_table(f"{d}/fetched_pages.parquet", src, 4, order_by="fetched_at", reverse=True)
     sink = f"{tmp_dir}/sink"
-    jobs.run_page_results(spark, src, sink, f"{tmp_dir}/ckpt", max_files=1)
+    jobs.run_page_results(spark, src, sink, f"{tmp_dir}/ckpt", max_files=1, compact_every=2)
+    assert jobs.sinks.complete_bases(spark, f"{sink}/rows") == [2]
     got = sorted(tuple(r) for r in jobs.read_page_results(spark, sink).collect())
 
     pages = brute.latest_successful(duck(d).execute("SELECT url, fetched_at, html FROM fetched_pages").fetchall())
