@@ -45,6 +45,11 @@ def latest_page_fetches(fetched: DataFrame) -> DataFrame:
     )
 
 
+def fetched_ok(fetched: DataFrame) -> DataFrame:
+    """(url, ok): whether some fetch of the URL has markup. The markup itself never enters the shuffle."""
+    return fetched.groupBy("url").agg((F.count("html") > 0).alias("ok"))
+
+
 def current_pages(fetched: DataFrame) -> DataFrame:
     """(url, html) of every URL with a successful fetch, from its latest such fetch."""
     return latest_page_fetches(fetched).filter(F.col("ok")).select("url", "html")
@@ -99,14 +104,19 @@ def section_pages(manifests: DataFrame) -> DataFrame:
 
 
 def failed_fetch_report(fetched: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """Competitions whose pages could not all be fetched, with the missing subpages in order."""
-    latest = latest_page_fetches(fetched).select("url", "ok", "html")
-    mains = latest.filter(~F.col("url").contains(SECTION_MARK))
-    parsed = page_elements(mains.filter(F.col("ok")).select(F.col("url").alias("main_url"), "html"))
+    """Competitions whose pages could not all be fetched, with the missing subpages in order.
+
+    Fetch status per URL is an aggregate without the markup; only main pages
+    are reduced to their latest markup and parsed.
+    """
+    status_all = fetched_ok(fetched)
+    mains = status_all.filter(~F.col("url").contains(SECTION_MARK))
+    main_pages = current_pages(fetched.filter(~F.col("url").contains(SECTION_MARK)))
+    parsed = page_elements(main_pages.select(F.col("url").alias("main_url"), "html"))
     subs = parsed.select("main_url", subpages_of(F.col("elements.buttons"), base_url).alias("subpages"))
     with_subs = mains.select(F.col("url").alias("main_url"), F.col("ok").alias("main_ok")).join(subs, "main_url", "left")
     exploded = with_subs.select("main_url", F.posexplode("subpages").alias("pos", "sp"))
-    status = latest.select(F.col("url").alias("_u"), F.col("ok").alias("_ok"))
+    status = status_all.select(F.col("url").alias("_u"), F.col("ok").alias("_ok"))
     missing = (
         exploded.join(status, exploded["sp.url"] == status["_u"], "left")
         .filter(~F.coalesce(F.col("_ok"), F.lit(False)))
