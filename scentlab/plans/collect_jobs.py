@@ -89,8 +89,8 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed_section_pages(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     fetched = tables.fetched_pages(spark, data_dir)
     subs = pages.section_pages(pages.subpage_manifests(fetched, base_url))
-    current = pages.current_pages(fetched).join(subs, "url")
-    return parse_pages(current)
+    wanted = fetched.join(subs.select("url"), "url", "left_semi")
+    return parse_pages(pages.current_pages(wanted).join(subs, "url"))
 
 
 def result_rows(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
