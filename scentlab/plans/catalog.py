@@ -19,8 +19,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for module in _MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if name.startswith(("_", "run_", "read_", "write_", "new_links", "clean_rows", "as_report",
-                                "drilldown_parts")) or not callable(fn):
+            helper = name.startswith(("_", "write_", "new_links", "clean_rows", "as_report", "drilldown_parts"))
+            runner = module is streaming_jobs and name.startswith(("run_", "read_"))
+            if helper or runner or not callable(fn):
                 continue
             if getattr(fn, "__module__", "") == module.__name__:
                 found[name] = fn
