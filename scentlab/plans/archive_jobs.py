@@ -46,9 +46,17 @@ def label_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_participants(participants: DataFrame, out_path: str) -> DataFrame:
-    """Store participants partitioned by ``batch_id``; rewriting a batch replaces only that batch."""
+    """Store participants partitioned by ``batch_id``; rewriting a batch replaces only that batch.
+
+    Rows are range-partitioned by (batch_id, comp_seq) and sorted by the row
+    key first: every task writes a contiguous slice, so a batch becomes a few
+    large files (a very large batch is split over several tasks, not one), and
+    row groups carry tight min/max statistics for filters on the key.
+    """
     (
-        participants.write.mode("overwrite")
+        participants.repartitionByRange("batch_id", "comp_seq")
+        .sortWithinPartitions("batch_id", "comp_seq", "section_idx", "row_idx")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(out_path)
