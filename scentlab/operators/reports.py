@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentlab.functions.text import is_blank, iso_date_number, iso_date_text, ustrip
-from scentlab.operators.filters import dog_searches, filter_searches
+from scentlab.operators.filters import filter_searches
 from scentlab.operators.ranking import position_within
 from scentlab.schemas import ROW_KEY
 

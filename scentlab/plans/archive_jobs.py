@@ -9,7 +9,6 @@ stored table read back, so the result's lineage starts at the written files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scentlab.operators import archive, flatten, metadata
 from scentlab.schemas import PARTICIPANT_COLUMNS
@@ -95,6 +94,3 @@ def validate_result_snapshots(spark: SparkSession, data_dir: str, out_path: str
 def clean_rows(spark: SparkSession, out_path: str) -> DataFrame:
     """The rows a validation job passed, without the bookkeeping columns."""
     return spark.read.parquet(f"{out_path}/status=clean").drop("reasons", "n_sections", "n_rows")
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
