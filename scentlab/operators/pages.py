@@ -18,15 +18,17 @@ from scentlab.operators.listings import BASE_URL
 SECTION_MARK = "sok="
 
 
-def latest_page_fetches(fetched: DataFrame) -> DataFrame:
+def latest_page_fetches(fetched: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per URL: its latest successful fetch, or a failure marker.
 
-    A single hash aggregate: ``max_by`` keeps one candidate page per URL per
-    task during partial aggregation, so repeated fetches of a page are reduced
-    before the shuffle.
+    A single aggregate: ``max_by`` keeps one candidate page per URL per task
+    during partial aggregation, so repeated fetches of a page are reduced
+    before the shuffle. ``carry`` names columns that are constant per URL
+    (such as a button text joined on) and are kept alongside.
     """
+    carry = carry or []
     ok_at = F.when(F.col("html").isNotNull(), F.col("fetched_at"))
-    agg = fetched.groupBy("url").agg(
+    agg = fetched.groupBy("url", *carry).agg(
         F.count("html").alias("_n_ok"),
         F.max(ok_at).alias("_ok_at"),
         F.max("fetched_at").alias("_any_at"),
@@ -37,6 +39,7 @@ def latest_page_fetches(fetched: DataFrame) -> DataFrame:
     ok = F.col("_n_ok") > 0
     return agg.select(
         "url",
+        *carry,
         ok.alias("ok"),
         F.when(ok, F.col("_ok_at")).otherwise(F.col("_any_at")).alias("fetched_at"),
         F.when(ok, F.col("html")).alias("html"),
@@ -50,9 +53,10 @@ def fetched_ok(fetched: DataFrame) -> DataFrame:
     return fetched.groupBy("url").agg((F.count("html") > 0).alias("ok"))
 
 
-def current_pages(fetched: DataFrame) -> DataFrame:
+def current_pages(fetched: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """(url, html) of every URL with a successful fetch, from its latest such fetch."""
-    return latest_page_fetches(fetched).filter(F.col("ok")).select("url", "html")
+    carry = carry or []
+    return latest_page_fetches(fetched, carry).filter(F.col("ok")).select("url", *carry, "html")
 
 
 def resolve_target(target: Column, base_url: str = BASE_URL) -> Column:
