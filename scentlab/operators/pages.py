@@ -119,22 +119,17 @@ def failed_fetch_report(fetched: DataFrame, base_url: str = BASE_URL) -> DataFra
     parsed = page_elements(main_pages.select(F.col("url").alias("main_url"), "html"))
     subs = parsed.select("main_url", subpages_of(F.col("elements.buttons"), base_url).alias("subpages"))
     with_subs = mains.select(F.col("url").alias("main_url"), F.col("ok").alias("main_ok")).join(subs, "main_url", "left")
-    exploded = with_subs.select("main_url", F.posexplode("subpages").alias("pos", "sp"))
+    # One pass: every subpage (or one empty row) with its fetch status, folded back per competition.
+    exploded = with_subs.select("main_url", "main_ok", F.posexplode_outer("subpages").alias("pos", "sp"))
     status = status_all.select(F.col("url").alias("_u"), F.col("ok").alias("_ok"))
-    missing = (
-        exploded.join(status, exploded["sp.url"] == status["_u"], "left")
-        .filter(~F.coalesce(F.col("_ok"), F.lit(False)))
-        .groupBy("main_url")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", F.col("sp.url").alias("url")))).alias("_m"))
-        .select("main_url", F.transform("_m", lambda m: m["url"]).alias("missing"))
-    )
-    empty = F.array().cast("array<string>")
-    report = with_subs.join(missing, "main_url", "left").select(
-        "main_url",
-        "main_ok",
-        F.coalesce(F.size("subpages"), F.lit(0)).cast("int").alias("n_subpages"),
-        F.coalesce("missing", empty).alias("missing"),
-    )
+    joined = exploded.join(status, exploded["sp.url"] == status["_u"], "left")
+    missing_item = F.when(F.col("sp").isNotNull() & ~F.coalesce(F.col("_ok"), F.lit(False)),
+                          F.struct("pos", F.col("sp.url").alias("url")))
+    report = joined.groupBy("main_url").agg(
+        F.bool_or("main_ok").alias("main_ok"),
+        F.count("sp").cast("int").alias("n_subpages"),
+        F.array_sort(F.collect_list(missing_item)).alias("_m"),
+    ).select("main_url", "main_ok", "n_subpages", F.transform("_m", lambda m: m["url"]).alias("missing"))
     return report.filter(~F.col("main_ok") | (F.col("n_subpages") == 0) | (F.size("missing") > 0))
 
 
