@@ -49,8 +49,12 @@ def is_blank(col) -> Column:
 
 
 def squash_ws(col) -> Column:
-    """Every run of white space becomes one space; ends trimmed."""
-    return ustrip(F.regexp_replace(_c(col), f"(?U){WS}+", " "))
+    """Every run of white space becomes one space; ends trimmed.
+
+    After the squash the only white space left is single ASCII spaces, so a
+    plain ``trim`` finishes the job without a second regular expression.
+    """
+    return F.trim(F.regexp_replace(_c(col), f"(?U){WS}+", " "))
 
 
 def normal_name(col) -> Column:

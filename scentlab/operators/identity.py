@@ -42,15 +42,26 @@ def dog_name_variants(participants: DataFrame) -> DataFrame:
 
 
 def name_graph(participants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (non-empty normal names) and edges name -> (handler, call name) pair."""
-    norm = participants.select(
-        normal_name("dog_full_name").alias("node"),
-        normal_name("handler").alias("h"),
-        normal_name("dog_call_name").alias("c"),
-    ).filter(F.col("node") != "")
-    nodes = norm.select("node").distinct()
+    """Nodes (non-empty normal names) and edges name -> (handler, call name) pair.
+
+    Raw (name, handler, call name) triples are reduced to distinct ones first,
+    then normalised (so the regular expressions run once per distinct triple)
+    and written once; nodes and edges both come from that small table.
+    """
+    raw = participants.select("dog_full_name", "handler", "dog_call_name").distinct()
+    triples = materialize(
+        raw.select(
+            normal_name("dog_full_name").alias("node"),
+            normal_name("handler").alias("h"),
+            normal_name("dog_call_name").alias("c"),
+        )
+        .filter(F.col("node") != "")
+        .distinct(),
+        "identity-names",
+    )
+    nodes = triples.select("node").distinct()
     edges = (
-        norm.filter((F.col("h") != "") & (F.col("c") != ""))
+        triples.filter((F.col("h") != "") & (F.col("c") != ""))
         .select("node", F.struct("h", "c").alias("pair"))
         .distinct()
     )
@@ -59,7 +70,7 @@ def name_graph(participants: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label is the least node of the node's component in the bipartite graph."""
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "identity-labels")
+    labels = nodes.select("node", F.col("node").alias("label"))
     edges = materialize(edges, "identity-edges")
     while True:
         pair_labels = edges.join(labels, "node").groupBy("pair").agg(F.min("label").alias("pl"))
