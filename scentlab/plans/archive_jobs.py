@@ -44,17 +44,20 @@ def label_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.label_sections(tables.manifest_snapshots(spark, data_dir))
 
 
-def write_participants(participants: DataFrame, out_path: str) -> DataFrame:
+def write_participants(participants: DataFrame, out_path: str, cluster: bool = True) -> DataFrame:
     """Store participants partitioned by ``batch_id``; rewriting a batch replaces only that batch.
 
-    Rows are range-partitioned by (batch_id, comp_seq) and sorted by the row
-    key first: every task writes a contiguous slice, so a batch becomes a few
-    large files (a very large batch is split over several tasks, not one), and
-    row groups carry tight min/max statistics for filters on the key.
+    With ``cluster`` the rows are first range-partitioned by (batch_id,
+    comp_seq): every task writes a contiguous slice, so a batch becomes a few
+    large files even when the input mixes many batches per task (a very
+    large batch is split over several tasks, not one). Without it (input
+    already laid out by batch, as the archive is) no shuffle is added. Rows
+    are sorted by the row key within each task either way, so row groups
+    carry tight min/max statistics for filters on the key.
     """
+    ordered = participants.repartitionByRange("batch_id", "comp_seq") if cluster else participants
     (
-        participants.repartitionByRange("batch_id", "comp_seq")
-        .sortWithinPartitions("batch_id", "comp_seq", "section_idx", "row_idx")
+        ordered.sortWithinPartitions("batch_id", "comp_seq", "section_idx", "row_idx")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -66,7 +69,9 @@ def write_participants(participants: DataFrame, out_path: str) -> DataFrame:
 def build_participants_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Flatten the whole archive (times in seconds) and store it as the participants table."""
     out = out_path or scratch_path(spark, "participants")
-    return write_participants(flatten.participants_from_snapshots(tables.result_snapshots(spark, data_dir)), out)
+    # Flattening is narrow: each task holds the snapshot rows it read, already grouped by run.
+    flat = flatten.participants_from_snapshots(tables.result_snapshots(spark, data_dir))
+    return write_participants(flat, out, cluster=False)
 
 
 def dedupe_participants(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
