@@ -1,4 +1,7 @@
-"""Edge cases of the column rules: durations, link-text metadata, labels, judges, result items, keys."""
+"""Edge cases of the column rules: durations, link-text metadata, labels, judges, result items, keys.
+
+All names and texts below are made up for the tests.
+"""
 
 import math
 
