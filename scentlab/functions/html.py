@@ -74,14 +74,13 @@ class _Capture:
 class _Open:
     """An open element and the captures that end with it."""
 
-    __slots__ = ("tag", "captures", "children", "only_text", "p_index", "li_item", "ul_root")
+    __slots__ = ("tag", "captures", "children", "only_text", "li_item", "ul_root")
 
     def __init__(self, tag: str) -> None:
         self.tag = tag
         self.captures: list[_Capture] = []
         self.children = 0
         self.only_text = True
-        self.p_index = -1
         self.li_item = None
         self.ul_root = False
 

@@ -81,12 +81,6 @@ def arr_key(col) -> Column:
     )
 
 
-def iso_date_prefix(col) -> Column:
-    """First ten characters when the text starts with ``dddd-dd-dd``, else NULL."""
-    c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(c, 1, 10))
-
-
 def iso_date_number(col) -> Column:
     """``yyyymmdd`` as an integer when the text starts with ``dddd-dd-dd``, else NULL.
 
