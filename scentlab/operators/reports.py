@@ -706,22 +706,36 @@ FROM participant_results WHERE search_type = 'total' GROUP BY handler"""
 def competition_summary(participants: DataFrame) -> DataFrame:
     """One line per loaded competition: metadata, sections, starters, mean total points, winner.
 
-    Grouping is by (batch_id, comp_seq): a competition is small, so this is a
-    single hash aggregate; the winner is ``min_by`` over row position among the
-    first section's rows placed first.
+    The fact table is reduced by one hash aggregate (numeric buffers only) per
+    (competition, metadata, section); string minimums and the section count
+    are then taken over that much smaller table, and the winner's name - the
+    first section's row placed first with the least row position - is joined
+    back from the few such rows.
     """
+    occ = ["batch_id", "comp_seq"]
+    meta = ["comp_date", "location", "comp_type", "comp_class", "organizer"]
     first = F.col("section_idx") == 0
-    winner_key = F.when(first & (F.col("placement") == 1), F.col("row_idx"))
-    return participants.groupBy("batch_id", "comp_seq").agg(
-        F.min("comp_date").alias("comp_date"),
-        F.min("location").alias("location"),
-        F.min("comp_type").alias("comp_type"),
-        F.min("comp_class").alias("comp_class"),
-        F.min("organizer").alias("organizer"),
+    winner_row = F.when(first & (F.col("placement") == 1), F.col("row_idx"))
+    per_section = participants.groupBy(*occ, *meta, "section_idx").agg(
+        F.count_if(first).alias("_starters"),
+        F.sum(F.when(first, F.col("points"))).alias("_sum_points"),
+        F.count(F.when(first, F.col("points"))).alias("_n_points"),
+        F.min(winner_row).alias("_win_row"),
+    )
+    summary = per_section.groupBy(*occ).agg(
+        *[F.min(c).alias(c) for c in meta],
         F.count_distinct("section_idx").cast("int").alias("sections"),
-        F.count_if(first).alias("starters"),
-        F.avg(F.when(first, F.col("points"))).alias("avg_total_points"),
-        F.min_by(F.when(winner_key.isNotNull(), F.col("dog_full_name")), winner_key).alias("winner"),
+        F.sum("_starters").cast("long").alias("starters"),
+        (F.sum("_sum_points") / F.sum("_n_points")).alias("avg_total_points"),
+        F.min("_win_row").alias("_win_row"),
+    )
+    winners = (
+        participants.filter(first & (F.col("placement") == 1))
+        .select(*occ, F.col("row_idx").alias("_win_row"), F.col("dog_full_name").alias("winner"))
+        .dropDuplicates([*occ, "_win_row"])
+    )
+    return summary.join(winners, [*occ, "_win_row"], "left").select(
+        *occ, *meta, "sections", "starters", "avg_total_points", "winner"
     )
 
 
