@@ -125,24 +125,39 @@ FROM participant_results"""
 FACETS = ["comp_type", "search_type", "comp_class", "judges", "dog_breed"]
 
 
+def _position_code(section_idx: Column, row_idx: Column) -> Column:
+    """(section_idx, row_idx) as one long with the same order (for any two ints)."""
+    return section_idx.cast("long") * F.lit(2**32) + (row_idx.cast("long") + F.lit(2**31))
+
+
 def facet_values(participants: DataFrame) -> DataFrame:
     """Distinct values of each filter column in order of first appearance.
 
-    First appearance is the least row key. Values are pre-aggregated per
-    (facet, value) before ranking, and the ranking itself is distributed
-    (``position_within``), so a facet with millions of values (dog names) is
-    never sorted in a single task.
+    First appearance is the least row key. The exploded (facet, value) rows are
+    reduced in two steps: a hash aggregate per (facet, value, competition)
+    keeps the least position inside the competition as one long, then the
+    least (batch_id, comp_seq, position) per (facet, value) is taken over that
+    much smaller table. The ranking itself is distributed (``position_within``),
+    so a facet with millions of values (dog names) is never sorted in one task.
     """
-    key = F.struct(*[F.col(c) for c in ROW_KEY])
+    code = _position_code(F.col("section_idx"), F.col("row_idx")).alias("code")
     all_rows = participants.select(
-        key.alias("k"), F.explode(F.array(*[F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in FACETS])).alias("fv")
-    ).select("k", "fv.facet", "fv.value")
-    dogs = filter_searches(participants).select(key.alias("k"), F.lit("dog_full_name").alias("facet"), F.col("dog_full_name").alias("value"))
-    firsts = all_rows.unionByName(dogs).groupBy("facet", "value").agg(F.min("k").alias("first_key"))
+        "batch_id", "comp_seq", code,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in FACETS])).alias("fv"),
+    ).select("batch_id", "comp_seq", "code", "fv.facet", "fv.value")
+    dogs = filter_searches(participants).select(
+        "batch_id", "comp_seq", code, F.lit("dog_full_name").alias("facet"), F.col("dog_full_name").alias("value")
+    )
+    per_competition = all_rows.unionByName(dogs).groupBy("facet", "value", "batch_id", "comp_seq").agg(
+        F.min("code").alias("code")
+    )
+    firsts = per_competition.groupBy("facet", "value").agg(
+        F.min(F.struct("batch_id", "comp_seq", "code")).alias("first_key")
+    )
     ranked = position_within(
         firsts,
         ["facet"],
-        [F.col("first_key.batch_id"), F.col("first_key.comp_seq"), F.col("first_key.section_idx"), F.col("first_key.row_idx"), F.col("value")],
+        [F.col("first_key.batch_id"), F.col("first_key.comp_seq"), F.col("first_key.code"), F.col("value")],
     )
     return ranked.select("facet", "value", F.col("position").cast("int").alias("position"))
 
