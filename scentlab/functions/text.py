@@ -43,9 +43,13 @@ def ustrip(col) -> Column:
 
 
 def is_blank(col) -> Column:
-    """True when NULL or nothing but white space."""
+    """True when NULL or nothing but white space.
+
+    Tested as "contains no non-white-space character": the regular expression
+    stops at the first such character instead of rewriting the whole string.
+    """
     c = _c(col)
-    return c.isNull() | (ustrip(c) == F.lit(""))
+    return c.isNull() | ~c.rlike(f"(?U){NON_WS}")
 
 
 def squash_ws(col) -> Column:
