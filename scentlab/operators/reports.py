@@ -625,6 +625,11 @@ WHERE search_type = 'total' AND regexp_matches(comp_date, '^[0-9]{4}-[0-9]{2}-[0
 GROUP BY ALL"""
 
 
+def judge_names(judges: Column) -> Column:
+    """Distinct judges named in a joined judge string: parts split on ``', '``, trimmed, empty parts dropped."""
+    return F.array_distinct(F.filter(F.transform(F.split(judges, ", ", -1), lambda s: ustrip(s)), lambda s: s != ""))
+
+
 def judge_report(participants: DataFrame) -> DataFrame:
     """Per judge: sections and searches judged, mean points and faults in single searches.
 
@@ -634,9 +639,7 @@ def judge_report(participants: DataFrame) -> DataFrame:
     sections through one task before partial aggregation.
     """
     rows = participants.filter(~F.col("search_type").isin("total", ""))
-    names = F.array_distinct(
-        F.filter(F.transform(F.split(F.col("judges"), ", ", -1), lambda s: ustrip(s)), lambda s: s != "")
-    )
+    names = judge_names(F.col("judges"))
     exploded = rows.select(
         F.explode(names).alias("judge"), "batch_id", "comp_seq", "section_idx", "points", "faults"
     )
@@ -788,9 +791,7 @@ def judge_leniency(participants: DataFrame) -> DataFrame:
     (search_type, comp_class) key.
     """
     rows = participants.filter(~F.col("search_type").isin("total", "") & F.col("points").isNotNull())
-    names = F.array_distinct(
-        F.filter(F.transform(F.split(F.col("judges"), ", ", -1), lambda s: ustrip(s)), lambda s: s != "")
-    )
+    names = judge_names(F.col("judges"))
     judged = rows.select(F.explode(names).alias("judge"), "search_type", "comp_class", "points")
     per_judge = judged.groupBy("judge", "search_type", "comp_class").agg(
         F.count(F.lit(1)).alias("searches"), F.avg("points").alias("avg_points")
