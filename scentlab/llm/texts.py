@@ -116,3 +116,11 @@ def add_columns(df: DataFrame, text_column: str, compute, fields: T.StructType,
             yield pa.RecordBatch.from_arrays([c for _, c in old + new], names=[n for n, _ in old + new])
 
     return kept.mapInArrow(apply, schema)
+
+
+def keep_once(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents whose id is in ``ids`` (one column, null included); of rows with equal id and text one stays."""
+    wanted = ids.toDF("_wanted").distinct()
+    found = docs.join(wanted, docs[id_column].eqNullSafe(wanted["_wanted"]), "left_semi")
+    same = Window.partitionBy(id_column, F.xxhash64(text_column)).orderBy(F.lit(0))
+    return found.withColumn("_copy", F.row_number().over(same)).filter("_copy = 1").drop("_copy")
