@@ -100,6 +100,7 @@ class _PageParser(HTMLParser):
         self.items: list[tuple[_Capture, list[_Capture]]] | None = None
         self.open_items: list[list[_Capture]] = []
         self.skip_text = 0
+        self.pieces: list[str] = []  # of the text node being read
 
     # -- helpers
     def _start_capture(self, node: _Open) -> _Capture:
@@ -112,7 +113,7 @@ class _PageParser(HTMLParser):
         for cap in node.captures:
             self.active.remove(cap)
         if node.li_item is not None:
-            self.open_items.remove(node.li_item)
+            self.open_items.pop()  # items close last in, first out
         if node.ul_root:
             self.ul_depth = 0
         if node.tag in SKIPPED_TEXT_TAGS:
@@ -120,6 +121,7 @@ class _PageParser(HTMLParser):
 
     # -- parser callbacks
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         if self.stack:
             parent = self.stack[-1]
             parent.children += 1
@@ -157,19 +159,30 @@ class _PageParser(HTMLParser):
         self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        if self.stack:
-            parent = self.stack[-1]
-            parent.children += 1
-            parent.only_text = False
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self._end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 while len(self.stack) > i:
                     self._close(self.stack.pop())
                 return
 
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_data(self, data):
+        self.pieces.append(data)
+
+    def _end_text(self) -> None:
+        """The parser hands over text in pieces, for example around a bare ``<``; up to the next tag it is one node."""
+        if not self.pieces:
+            return
+        data = "".join(self.pieces)
+        self.pieces = []
         if self.stack:
             self.stack[-1].children += 1
         if self.skip_text:
@@ -179,6 +192,7 @@ class _PageParser(HTMLParser):
 
     def finish(self) -> dict:
         self.close()
+        self._end_text()
         while self.stack:
             self._close(self.stack.pop())
         judge_p = None

@@ -23,8 +23,12 @@ ACCURACY = 10_000
 
 
 def approx_distinct(col: str, lg_k: int = LG_K):
-    """Estimated number of distinct non-NULL values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    """Estimated number of distinct non-NULL values of ``col``.
+
+    The sketch leaves out empty strings, so it is given hashes of the values.
+    """
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def approx_overview(participants: DataFrame, lg_k: int = LG_K) -> DataFrame:

@@ -165,19 +165,16 @@ def snapshot_defects(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("reasons", reasons).withColumn("n_sections", F.size(secs).cast("int")).withColumn("n_rows", n_rows.cast("int"))
 
 
-def split_by_reasons(checked: DataFrame, out_path: str) -> tuple[str, str]:
-    """Write checked rows once, partitioned into ``status=clean`` and ``status=quarantine``.
+def split_by_reasons(checked: DataFrame, out_path: str) -> DataFrame:
+    """Write checked rows once, partitioned into ``status=clean`` and ``status=quarantine``, and read them back.
 
-    One pass over the input: a row goes to the quarantine partition when its
-    ``reasons`` array is non-empty. Returns the two partition folders.
+    One pass over the input: a row goes to the quarantine partition when its ``reasons`` array is non-empty.
+    Either partition may be missing; the result, read with the written schema, is empty for it then.
     """
-    (
-        checked.withColumn("status", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
-        .write.mode("overwrite")
-        .partitionBy("status")
-        .parquet(out_path)
-    )
-    return f"{out_path}/status=clean", f"{out_path}/status=quarantine"
+    status = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    marked = checked.withColumn("status", status)
+    marked.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    return checked.sparkSession.read.schema(marked.schema).parquet(out_path)
 
 
 SIGNATURE_COLUMNS = ["comp_date", "location", "comp_type", "comp_class", "organizer", "section_idx", "row_idx",

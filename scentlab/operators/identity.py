@@ -5,12 +5,9 @@ included), trims it and lower-cases it. Two normal names are the same dog
 when some rows give them the same (handler, call name) pair; identities are
 the connected components of that graph.
 
-Components are found without emitting pairs of names: the graph is kept
-bipartite (names - (handler, call name) pairs) and labelled by iterated
-minimum-label propagation. Each round is two grouped aggregates over the edge
-list; the labels are written to the checkpoint folder every round so the
-lineage stays short (the previous round's folder is then removed), and
-rounds continue until no label changes.
+Components are found without emitting pairs of names: every name of a (handler,
+call name) pair is linked to the pair's least name only, and star contraction
+joins the links in about as many rounds as the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -19,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlab.functions.text import normal_name
-from scentlab.session import materialize, remove_materialized
+from scentlab.operators.components import connected_components
+from scentlab.session import materialize
 
 
 def dog_name_variants(participants: DataFrame) -> DataFrame:
@@ -70,24 +68,10 @@ def name_graph(participants: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label is the least node of the node's component in the bipartite graph."""
-    labels = nodes.select("node", F.col("node").alias("label"))
-    edges = materialize(edges, "identity-edges")
-    while True:
-        pair_labels = edges.join(labels, "node").groupBy("pair").agg(F.min("label").alias("pl"))
-        offered = edges.join(pair_labels, "pair").groupBy("node").agg(F.min("pl").alias("offer"))
-        new = materialize(
-            labels.join(offered, "node", "left").select(
-                "node",
-                F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
-                F.col("label").alias("_old"),
-            ),
-            "identity-labels",
-        )
-        remove_materialized(labels)
-        labels = new
-        if new.filter(F.col("label") != F.col("_old")).isEmpty():
-            remove_materialized(edges)
-            return new.select("node", "label")
+    least = edges.groupBy("pair").agg(F.min("node").alias("least"))
+    links = edges.join(least, "pair").filter("node != least").select("node", "least")
+    found = connected_components(links, "node", "least")
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def dog_identity_resolution(participants: DataFrame) -> DataFrame:

@@ -22,9 +22,16 @@ DEFAULT_LIST_TYPES = ("alla",)
 LINK_KEYWORDS = ("page=", "tavling")
 
 
+def one_json_value(text: Column) -> Column:
+    """The text as one JSON value; NULL for invalid JSON, and for text after the value, which the parser would ignore."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def envelope_body(payload: Column) -> Column:
     """The string member ``body`` of a JSON object payload; NULL when unusable."""
-    v = F.try_parse_json(payload)
+    v = one_json_value(payload)
     body = F.try_variant_get(v, "$.body", "variant")
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     is_string = F.schema_of_variant(body) == "STRING"
@@ -33,7 +40,7 @@ def envelope_body(payload: Column) -> Column:
 
 def payload_problem(payload: Column) -> Column:
     """Why a payload cannot yield links: no_payload, bad_json, no_body; NULL when usable."""
-    v = F.try_parse_json(payload)
+    v = one_json_value(payload)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return (
         F.when(payload.isNull(), F.lit("no_payload"))

@@ -306,35 +306,26 @@ def binned_means(
 ) -> DataFrame:
     """Mean ``y`` per equal-width right-closed bin of ``x``, per group, keeping bins with >= min_count rows.
 
-    Edges come from each group's own minimum and maximum. The per-group
-    statistics are a small aggregate joined back on the group key (AQE turns the
-    join into a broadcast when the runtime size allows); with no group they are
-    a scalar subquery.
+    Rows are first reduced to one per value of ``x`` (count and sum of ``y``). The
+    edges, from each group's own minimum and maximum, and the bins are worked out on
+    that small table, so the fact table is hashed once and never joined.
     """
     kept = rows.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)))
-    if group_cols:
-        stats = kept.groupBy(*group_cols).agg(F.min(x).alias("_mn"), F.max(x).alias("_mx"))
-        stats = stats.select(*group_cols, _cut_edges(F.col("_mn"), F.col("_mx"), bins).alias("_edges"))
-        with_edges = kept.join(stats, group_cols)
-    else:
-        edges = kept.agg(F.min(x).alias("_mn"), F.max(x).alias("_mx")).select(
-            _cut_edges(F.col("_mn"), F.col("_mx"), bins)).scalar()
-        with_edges = kept.withColumn("_edges", edges)
-    edges = F.col("_edges")
-    bin_idx = F.size(F.filter(F.slice(edges, 2, bins - 1), lambda e: e < F.col(x)))
-    return (
-        with_edges.select(*group_cols, bin_idx.alias("bin_idx"), edges.alias("_e"), F.col(y).alias("_y"))
+    by_value = kept.groupBy(*group_cols, x).agg(F.sum(y).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    spread = [F.min(x).alias("_mn"), F.max(x).alias("_mx")]
+    limits = by_value.groupBy(*group_cols).agg(*spread) if group_cols else by_value.agg(*spread)
+    limits = limits.select(*group_cols, _cut_edges(F.col("_mn"), F.col("_mx"), bins).alias("_edges"))
+    same_group = lambda df: df.join(limits, group_cols) if group_cols else df.withColumn("_edges", limits.select("_edges").scalar())
+    bin_idx = F.size(F.filter(F.slice("_edges", 2, bins - 1), lambda e: e < F.col(x))).cast("int")
+    binned = (
+        same_group(by_value)
+        .select(*group_cols, bin_idx.alias("bin_idx"), "_sum", "_n")
         .groupBy(*group_cols, "bin_idx")
-        .agg(F.avg("_y").alias("avg_y"), F.count(F.lit(1)).alias("n"), F.first("_e").alias("_e"))
+        .agg((F.sum("_sum") / F.sum("_n")).alias("avg_y"), F.sum("_n").alias("n"))
         .filter(F.col("n") >= min_count)
-        .select(
-            *group_cols,
-            F.col("bin_idx").cast("int").alias("bin_idx"),
-            F.get("_e", F.col("bin_idx")).alias("lo"),
-            F.get("_e", F.col("bin_idx") + 1).alias("hi"),
-            "avg_y",
-            "n",
-        )
+    )
+    return same_group(binned).select(
+        *group_cols, "bin_idx", F.get("_edges", F.col("bin_idx")).alias("lo"), F.get("_edges", F.col("bin_idx") + 1).alias("hi"), "avg_y", "n"
     )
 
 
@@ -380,24 +371,20 @@ def start_bins(rows: DataFrame, group_cols: list[str], min_count: int = 5) -> Da
     rounded to one decimal, ties to even.
     """
     kept = rows.filter(F.col("start_number").isNotNull() & F.col("placement").isNotNull())
-
-    def size_of(mx: Column) -> Column:
-        return F.greatest(F.lit(1), F.floor(mx / 10)).cast("long")
-
+    by_start = kept.groupBy(*group_cols, "start_number").agg(F.sum("placement").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    size = F.greatest(F.lit(1), F.floor(F.max("start_number") / 10)).cast("long").alias("_size")
     if group_cols:
-        stats = kept.groupBy(*group_cols).agg(size_of(F.max("start_number")).alias("_size"))
-        kept = kept.join(stats, group_cols)
-        size = F.col("_size")
+        by_start = by_start.join(by_start.groupBy(*group_cols).agg(size), group_cols)
     else:
-        size = kept.select(size_of(F.max("start_number"))).scalar()
-    start_bin = (F.floor((F.col("start_number") - 1) / size) * size + 1).cast("int")
+        by_start = by_start.withColumn("_size", by_start.select(size).scalar())
+    start_bin = (F.floor((F.col("start_number") - 1) / F.col("_size")) * F.col("_size") + 1).cast("int")
     return (
-        kept.select(*group_cols, start_bin.alias("start_bin"), "placement", "start_number")
+        by_start.withColumn("start_bin", start_bin)
         .groupBy(*group_cols, "start_bin")
         .agg(
-            F.avg("placement").alias("_ap"),
-            F.count(F.lit(1)).alias("n"),
-            F.avg("start_number").alias("_as"),
+            (F.sum("_sum") / F.sum("_n")).alias("_ap"),
+            F.sum("_n").alias("n"),
+            (F.sum(F.col("start_number") * F.col("_n")) / F.sum("_n")).alias("_as"),
         )
         .filter(F.col("n") >= min_count)
         .select(*group_cols, "start_bin", _round1(F.col("_ap")).alias("avg_placement"), "n", _round1(F.col("_as")).alias("avg_start"))

@@ -9,11 +9,13 @@ stored table read back, so the result's lineage starts at the written files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from scentlab.operators import archive, flatten, metadata
-from scentlab.schemas import PARTICIPANT_COLUMNS
+from scentlab.schemas import PARTICIPANT, RESULT_SNAPSHOT
 from scentlab.session import scratch_path
 from scentlab.sources import tables
+from scentlab.sources.snapshots import read_archive, read_results_json
 
 
 def flatten_participants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def write_participants(participants: DataFrame, out_path: str, cluster: bool = T
         .partitionBy("batch_id")
         .parquet(out_path)
     )
-    return participants.sparkSession.read.parquet(out_path).select(*PARTICIPANT_COLUMNS)
+    return read_archive(participants.sparkSession, out_path, PARTICIPANT)
 
 
 def build_participants_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -84,18 +86,23 @@ def validate_participant_rows(spark: SparkSession, data_dir: str, out_path: str
     """Quarantine participant rows that break domain rules; returns the flagged rows with reasons."""
     out = out_path or scratch_path(spark, "participants-checked")
     checked = flatten.participant_defects(tables.participant_results(spark, data_dir))
-    _, quarantine = flatten.split_by_reasons(checked, out)
-    return spark.read.parquet(quarantine).select("batch_id", "comp_seq", "section_idx", "row_idx", "reasons")
+    return flatten.split_by_reasons(checked, out).filter("status = 'quarantine'").select("batch_id", "comp_seq", "section_idx", "row_idx", "reasons")
 
 
 def validate_result_snapshots(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine defective archived competitions; returns them with their reasons."""
     out = out_path or scratch_path(spark, "snapshots-checked")
     checked = flatten.snapshot_defects(tables.result_snapshots(spark, data_dir))
-    _, quarantine = flatten.split_by_reasons(checked, out)
-    return spark.read.parquet(quarantine).select("batch_id", "url", "reasons", "n_sections", "n_rows")
+    return flatten.split_by_reasons(checked, out).filter("status = 'quarantine'").select("batch_id", "url", "reasons", "n_sections", "n_rows")
 
 
-def clean_rows(spark: SparkSession, out_path: str) -> DataFrame:
-    """The rows a validation job passed, without the bookkeeping columns."""
-    return spark.read.parquet(f"{out_path}/status=clean").drop("reasons", "n_sections", "n_rows")
+def clean_rows(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
+    """The rows a validation job passed, with the given columns; none if it passed no row."""
+    return read_archive(spark, out_path, T.StructType([*schema.fields, T.StructField("status", T.StringType())])).filter("status = 'clean'").drop("status")
+
+
+def import_results(spark: SparkSession, path: str, out_path: str | None = None, multiline: bool = True) -> DataFrame:
+    """Load JSON result files (a file, folder or glob) into a Parquet archive, one folder per run, and return it."""
+    out = out_path or scratch_path(spark, "imported-results")
+    read_results_json(spark, path, multiline).write.mode("overwrite").partitionBy("batch_id").parquet(out)
+    return read_archive(spark, out, RESULT_SNAPSHOT)

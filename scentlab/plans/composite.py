@@ -62,6 +62,7 @@ def dashboard_report(
     parts = [
         ("overview", reports.overview(p)),
         ("facet_values", reports.facet_values(p)),
+        ("dog_choices", f.select("dog_full_name").filter(F.col("dog_full_name") != "").distinct()),
         ("filtered_rows", f.agg(F.count(F.lit(1)).alias("n"))),
         ("points_histogram", reports.histogram(f, "points")),
         ("faults_histogram", reports.histogram(f, "faults")),

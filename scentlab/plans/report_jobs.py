@@ -18,6 +18,11 @@ def _p(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.participant_results(spark, data_dir)
 
 
+def _chosen(spark: SparkSession, data_dir: str, *choice) -> DataFrame:
+    """Rows under the viewer's choice of search type, competition type, class, judge string and breed."""
+    return filters.filter_searches(_p(spark, data_dir), *choice)
+
+
 def _dog(p: DataFrame, dog):
     return reports.busiest_dog(p) if dog is None else dog
 
@@ -52,36 +57,42 @@ def numeric_rows(spark: SparkSession, data_dir: str, columns=("start_number", "p
     return filters.numeric_rows(filters.filter_searches(_p(spark, data_dir)), columns)
 
 
-def points_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.points_histogram(_p(spark, data_dir))
+def points_histogram(spark: SparkSession, data_dir: str, search_type: str = "total", comp_type=None, comp_class=None, judges=None,
+                     dog_breed=None) -> DataFrame:
+    return reports.histogram(_chosen(spark, data_dir, search_type, comp_type, comp_class, judges, dog_breed), "points")
 
 
-def faults_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.faults_histogram(_p(spark, data_dir))
+def faults_histogram(spark: SparkSession, data_dir: str, search_type: str = "total", comp_type=None, comp_class=None, judges=None,
+                     dog_breed=None) -> DataFrame:
+    return reports.histogram(_chosen(spark, data_dir, search_type, comp_type, comp_class, judges, dog_breed), "faults")
 
 
-def time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.time_bands(filters.filter_searches(_p(spark, data_dir)))
+def time_bands(spark: SparkSession, data_dir: str, search_type: str = "total", comp_type=None, comp_class=None, judges=None,
+               dog_breed=None) -> DataFrame:
+    return reports.time_bands(_chosen(spark, data_dir, search_type, comp_type, comp_class, judges, dog_breed))
 
 
-def points_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.points_by_time(filters.filter_searches(_p(spark, data_dir)))
+def points_by_time(spark: SparkSession, data_dir: str, search_type: str = "total", comp_type=None, comp_class=None, judges=None,
+                   dog_breed=None) -> DataFrame:
+    return reports.points_by_time(_chosen(spark, data_dir, search_type, comp_type, comp_class, judges, dog_breed))
 
 
 def points_by_time_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.points_by_time_per_type(_p(spark, data_dir))
 
 
-def placement_by_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.placement_by_start(filters.filter_searches(_p(spark, data_dir)))
+def placement_by_start(spark: SparkSession, data_dir: str, search_type: str = "total", comp_type=None, comp_class=None, judges=None,
+                       dog_breed=None) -> DataFrame:
+    return reports.placement_by_start(_chosen(spark, data_dir, search_type, comp_type, comp_class, judges, dog_breed))
 
 
 def placement_by_start_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.placement_by_start_per_type(_p(spark, data_dir))
 
 
-def top_dogs(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 10) -> DataFrame:
-    return reports.top_dogs(filters.filter_searches(_p(spark, data_dir)), k, min_count)
+def top_dogs(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 10, search_type: str = "total",
+             comp_type=None, comp_class=None, judges=None, dog_breed=None) -> DataFrame:
+    return reports.top_dogs(_chosen(spark, data_dir, search_type, comp_type, comp_class, judges, dog_breed), k, min_count)
 
 
 def top_dogs_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import pandas as pd
 import pytest
 
+from scentlab import schemas
 from scentlab.operators import flatten, identity, rating
 from scentlab.plans import insight_jobs
 from scentlab.sources import tables
@@ -166,7 +167,7 @@ def test_snapshot_checks(spark, data_root, tmp_dir):
 
     d = f"{data_root}/odd"
     got = archive_jobs.validate_result_snapshots(spark, d, f"{tmp_dir}/checked")
-    clean = archive_jobs.clean_rows(spark, f"{tmp_dir}/checked")
+    clean = archive_jobs.clean_rows(spark, f"{tmp_dir}/checked", schemas.RESULT_SNAPSHOT)
     total = spark.read.parquet(f"{d}/result_snapshots.parquet").count()
     assert got.count() + clean.count() == total
     assert got.filter("size(reasons) = 0").count() == 0
