@@ -46,12 +46,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place in the text, hash and hash of the surroundings of every anchor."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Of every anchor its text's number, place in the text, bytes before and after, hash and hash of those bytes.
+
+    The surroundings of an anchor are all strings of which it is the anchor, so a string is in those of one only.
+    """
     n = len(data)
     sizes = np.diff(offsets)
     if n < LENGTH or sizes.max() < LENGTH:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return [np.zeros(0, np.int64)] * 6
     power, inverse = _powers(_BASE, n), _powers(_INVERSE, n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n], out=total[1:])
@@ -68,26 +71,29 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     long = sizes >= LENGTH
     np.add.at(inside, offsets[:-1][long], 1)
     np.add.at(inside, offsets[1:][long] - LENGTH + 1, -1)
-    chosen = np.zeros(len(grams), bool)
-    chosen[(key[np.cumsum(inside)[: len(key)] > 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
-    at = np.flatnonzero(chosen)
+    begins = np.flatnonzero(np.cumsum(inside)[: len(key)] > 0)
+    anchor = (key[begins] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    turns = np.flatnonzero(np.diff(anchor, prepend=-1))
+    at, first, last = anchor[turns], begins[turns], begins[np.append(turns[1:], len(begins)) - 1]
     row = np.searchsorted(offsets, at, side="right") - 1
-    a, b = np.maximum(at - BEFORE, offsets[row]), np.minimum(at + LENGTH, offsets[row + 1])
-    return row, at - offsets[row], grams[at], hashes(a, b) + _mixed((at - a).astype(np.uint64))
+    before, after = at - first, last + LENGTH - at
+    around = hashes(first, last + LENGTH) + _mixed((before * LENGTH * 2 + after).astype(np.uint64))
+    return [row, at - offsets[row], before, after, grams[at].view(np.int64), around.view(np.int64)]
 
 
 def anchor_table(docs: DataFrame) -> DataFrame:
-    """(id, at, anchor, around) of documents (id, text)."""
+    """(id, at, before, after, anchor, around) of documents (id, text)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            row, at, anchor, around = anchors(*text_buffer(piece.column("text")))
+            row, at, before, after, anchor, around = anchors(*text_buffer(piece.column("text")))
+            lengths = [pa.array(x.astype(np.int32)) for x in (before, after)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(pa.array(row)), pa.array(at), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))],
-                names=["id", "at", "anchor", "around"],
+                [piece.column("id").take(pa.array(row)), pa.array(at), *lengths, pa.array(anchor), pa.array(around)],
+                names=["id", "at", "before", "after", "anchor", "around"],
             )
 
-    return docs.mapInArrow(find, f"id {docs.schema['id'].dataType.simpleString()}, at long, anchor long, around long")
+    return docs.mapInArrow(find, f"id {docs.schema['id'].dataType.simpleString()}, at long, before int, after int, anchor long, around long")
 
 
 def _shared_length(ordered: np.ndarray, same: np.ndarray) -> np.ndarray:
@@ -208,19 +214,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     places = anchor_table(texts)
     often = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     places = materialize(places.join(often, "anchor"), "repeated-anchors")
-    earliest = places.groupBy("anchor", "around").agg(F.min("id").alias("first")).join(
+    sizes = [F.min("before").alias("n_before"), F.min("after").alias("n_after")]  # equal surroundings are equally long
+    earliest = places.groupBy("anchor", "around").agg(F.min("id").alias("first"), *sizes).join(
         places.groupBy("anchor", "around", F.col("id").alias("first")).agg(F.min("at").alias("first_at")), ["anchor", "around", "first"]
     )
     earliest = materialize(earliest, "surroundings")
     equal = places.join(earliest, ["anchor", "around"]).filter((F.col("id") != F.col("first")) | (F.col("at") != F.col("first_at")))
-    equal = equal.select("id", F.greatest(F.col("at") - BEFORE, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end"))
+    equal = equal.select("id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
 
     several = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    wanted = earliest.join(several, "anchor").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct("anchor", F.col("first_at").alias("at"))).alias("places"))
+    wanted = earliest.join(several, "anchor").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct("anchor", F.col("first_at").alias("at"), "n_before", "n_after")).alias("places"))
     cut = texts.join(wanted, "id").select("id", F.col("text").cast("binary").alias("data"), F.explode("places").alias("p")).select(
         "id", "p.anchor", "p.at",
-        F.substring("data", F.greatest(F.col("p.at") - BEFORE, F.lit(0)).cast("int") + 1, F.least(F.col("p.at"), F.lit(BEFORE)).cast("int")).alias("before"),
-        F.substring("data", F.col("p.at").cast("int") + 1, F.lit(LENGTH)).alias("after"),
+        F.substring("data", (F.col("p.at") - F.col("p.n_before")).cast("int") + 1, F.col("p.n_before")).alias("before"),
+        F.substring("data", F.col("p.at").cast("int") + 1, F.col("p.n_after")).alias("after"),
     )
     spans = equal.unionByName(compare_surroundings(cut)).unionByName(copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
     return spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
