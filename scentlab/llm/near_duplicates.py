@@ -27,7 +27,9 @@ from scentlab.session import materialize
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-TREES, DEPTH = 16, 8
+# At the target recall these trees match prefixes of seven values. Shorter ones would also join texts that share
+# little, and the more texts there are, the longer the chains of such matches.
+TREES, DEPTH = 30, 8
 RECALL = 0.999
 # Word runs of the texts that one block holds; a task compares two blocks at a time.
 BLOCK_RUNS = 400_000
