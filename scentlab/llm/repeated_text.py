@@ -7,9 +7,11 @@ Of all ``GRAM``-byte strings in each string of ``length`` bytes, the one with th
 equal strings have equal anchors and meet under them. Only the surroundings of anchors that occur twice can
 hold repeats. Surroundings that are equal as a whole are settled by their hashes; of those that differ, what no
 other one under the anchor shares is cut away, and a suffix array over the rest brings equal strings together.
+An anchor with more different surroundings than one array takes is settled string by string, over all tasks.
 
-Texts are handled as UTF-8; a null text is empty. Texts shorter than ``length`` keep everything. Rows with a null
-id come first in the order, and repeated rows with one id are removed together or not at all.
+Texts are handled as UTF-8; a null text is empty. Texts shorter than ``length`` keep everything. Rows without an id
+have no place in the order: they keep everything, and nothing counts as a repeat of them. Repeated rows with one id
+are removed together or not at all.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from scentlab.session import materialize
 LENGTH = 100
 GRAM = 32
 BEFORE = LENGTH - GRAM  # bytes of a string that can stand before its anchor
-# Surroundings that one suffix array is built over; one anchor's always stay together.
+# Surroundings that one suffix array is built over.
 ARRAY_ROWS = 2_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -193,6 +195,20 @@ def compare_surroundings(rows: DataFrame) -> DataFrame:
     return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, schema)
 
 
+def compare_strings(rows: DataFrame) -> DataFrame:
+    """The same result by the hash of every single string, so that no task needs all rows of an anchor."""
+    around = rows.select("anchor", "id", (F.col("at") - F.octet_length("before")).alias("begin"), F.concat("before", "after").alias("around"))
+    places = F.sequence(F.lit(0), F.octet_length("around") - LENGTH)
+    hashed = F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.substring("around", i + 1, F.lit(LENGTH))).alias("string")))
+    strings = around.select("anchor", "id", "begin", F.explode(hashed).alias("s")).select(
+        "anchor", "s.string", "id", (F.col("begin") + F.col("s.place")).alias("start")
+    )
+    firsts = strings.groupBy("anchor", "string").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = materialize(firsts.filter("n > 1").drop("n"), "first-strings")
+    later = strings.join(firsts, ["anchor", "string"]).filter(F.struct("id", "start") != F.col("first"))
+    return later.select("id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     out: list[list[int]] = []
     for start, end in sorted(spans):
@@ -205,14 +221,16 @@ def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, spans) of documents (id, text) with repeats: array of (start, end) in bytes, unordered, may overlap."""
+    docs = docs.filter("id is not null")
     copies = docs.select("id", F.octet_length("text").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
     copies = materialize(copies.filter(F.col("size") >= LENGTH), "text-digests")
     firsts = copies.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     copies = materialize(copies.join(firsts, "digest").filter("id > first").select("id", "size"), "whole-copies")
 
     texts = docs.join(copies.select("id"), "id", "left_anti")
+    # Counts are written before they are joined: Spark then splits the join where one anchor has very many rows.
     places = anchor_table(texts)
-    often = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    often = materialize(places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"), "anchor-counts")
     places = materialize(places.join(often, "anchor"), "repeated-anchors")
     sizes = [F.min("before").alias("n_before"), F.min("after").alias("n_after")]  # equal surroundings are equally long
     earliest = places.groupBy("anchor", "around").agg(F.min("id").alias("first"), *sizes).join(
@@ -222,14 +240,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     equal = places.join(earliest, ["anchor", "around"]).filter((F.col("id") != F.col("first")) | (F.col("at") != F.col("first_at")))
     equal = equal.select("id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
 
-    several = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    wanted = earliest.join(several, "anchor").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct("anchor", F.col("first_at").alias("at"), "n_before", "n_after")).alias("places"))
+    several = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    several = materialize(several.select("anchor", (F.col("n") > ARRAY_ROWS).alias("many")), "surroundings-counts")
+    place = F.struct("anchor", "many", F.col("first_at").alias("at"), "n_before", "n_after")
+    wanted = earliest.join(several, "anchor").groupBy(F.col("first").alias("id")).agg(F.collect_list(place).alias("places"))
     cut = texts.join(wanted, "id").select("id", F.col("text").cast("binary").alias("data"), F.explode("places").alias("p")).select(
-        "id", "p.anchor", "p.at",
+        "id", "p.anchor", "p.many", "p.at",
         F.substring("data", (F.col("p.at") - F.col("p.n_before")).cast("int") + 1, F.col("p.n_before")).alias("before"),
         F.substring("data", F.col("p.at").cast("int") + 1, F.col("p.n_after")).alias("after"),
     )
-    spans = equal.unionByName(compare_surroundings(cut)).unionByName(copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
+    cut = materialize(cut, "different-surroundings")
+    differing = compare_surroundings(cut.filter("not many").drop("many")).unionByName(compare_strings(cut.filter("many")))
+    spans = equal.unionByName(differing).unionByName(copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
     return spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 

@@ -116,7 +116,7 @@ def test_contamination_and_its_removal(spark, docs, nothing, texts):
     assert decontamination.contamination(nothing, items).count() == 0
 
 
-def test_repeated_text(docs, nothing, texts):
+def test_repeated_text(docs, nothing, texts, monkeypatch):
     seen, expected = set(), {}
     for n, t in enumerate(texts):
         data = (t or "").encode()
@@ -127,11 +127,21 @@ def test_repeated_text(docs, nothing, texts):
             seen.add(data[i : i + 100])
         kept = bytes(c for i, c in enumerate(data) if i not in gone)
         expected[n] = (len(data), len(gone), sum(i - 1 not in gone for i in gone), kept)
-    found = repeated_text.remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
+    for array_rows in (repeated_text.ARRAY_ROWS, 3, 1):  # from suffix arrays alone to single strings alone
+        monkeypatch.setattr(repeated_text, "ARRAY_ROWS", array_rows)
+        found = repeated_text.remove_repeats(docs).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_rows_without_an_id_keep_their_text(spark):
+    rng = random.Random(4)
+    shared = sentence(rng, 40)
+    rows = [(None, shared), (None, "a " + shared), (1, "b " + shared), (2, "c " + shared + " d"), (2, None)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed > 0 for r in sorted(found, key=lambda r: (r.doc_id or 0, -r.n_bytes))] == [False, False, False, True, False]
+
+
 def test_suffix_array_against_sorting():
     rng = np.random.default_rng(1)
     for _ in range(400):
