@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 # little, and the more texts there are, the longer the chains of such matches.
 TREES, DEPTH = 30, 8
 RECALL = 0.999
-# Word runs of the texts that one block holds; a task compares two blocks at a time.
+# Word runs of the texts that one block holds, about; a task compares two blocks at a time.
 BLOCK_RUNS = 400_000
 
 _TABLE = np.frombuffer(WORD_TABLE, np.uint8)
@@ -205,12 +205,12 @@ def near_duplicates(
     clusters = connected_components(prefixes.join(shared, ["tree", "prefix"]).select("runs_hash", "first").distinct(), "runs_hash", "first")
     members = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
 
-    # A block holds texts up to a number of runs; the constant bounds the number of texts as well.
-    line = Window.partitionBy("cluster").orderBy("runs_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Texts are dealt over as many blocks as their cluster's runs fill; the constant bounds the number of texts as well.
     members = members.select(F.col("node").alias("runs_hash"), F.col("component").alias("cluster")).join(distinct.drop("prefixes"), "runs_hash")
-    members = members.withColumn("block", F.floor(F.sum(F.col("n_runs") + BLOCK_RUNS // 2000).over(line) / BLOCK_RUNS))
-    members = members.withColumn("last", F.max("block").over(Window.partitionBy("cluster")))
     members = materialize(members, "clusters")
+    last = F.floor(F.sum(F.col("n_runs") + BLOCK_RUNS // 2000) / BLOCK_RUNS).alias("last")
+    blocks = materialize(members.groupBy("cluster").agg(last), "blocks")
+    members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("runs_hash"), F.col("last") + 1))
 
     same_row = texts["id"].eqNullSafe(members["sample.id"]) & (texts["text_hash"] == members["sample.text_hash"])
     found = texts.join(members, same_row).select("text", "cluster", "runs_hash", "copies", "block", "last")
