@@ -210,6 +210,8 @@ def dedupe_participants(participants: DataFrame) -> DataFrame:
        rows of such pairs are counted.
        Only confirmed copies are dropped, so a hash collision can never lose
        a competition.
+
+    Once the result is stored, ``remove_materialized(result)`` deletes the table of step 1.
     """
     rows = materialize(participants.distinct(), "dedupe-rows")
     h1, h2, h3 = _row_hashes()
@@ -243,7 +245,9 @@ def dedupe_participants(participants: DataFrame) -> DataFrame:
         .distinct()
     )
     copies = candidates.select(*OCCURRENCE).join(mismatched, OCCURRENCE, "left_anti")
-    return rows.join(copies, OCCURRENCE, "left_anti")
+    kept = rows.join(copies, OCCURRENCE, "left_anti")
+    kept.scratch_folder = rows.scratch_folder
+    return kept
 
 
 # --------------------------------------------------------------------------- expected results as SQL

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from scentlab.operators import archive, flatten, metadata
 from scentlab.schemas import PARTICIPANT, RESULT_SNAPSHOT
-from scentlab.session import scratch_path
+from scentlab.session import remove_materialized, scratch_path
 from scentlab.sources import tables
 from scentlab.sources.snapshots import read_archive, read_results_json
 
@@ -79,7 +79,10 @@ def build_participants_table(spark: SparkSession, data_dir: str, out_path: str |
 def dedupe_participants(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Remove exact repeats and re-loaded competitions, and store the result."""
     out = out_path or scratch_path(spark, "participants-deduped")
-    return write_participants(flatten.dedupe_participants(tables.participant_results(spark, data_dir)), out)
+    kept = flatten.dedupe_participants(tables.participant_results(spark, data_dir))
+    stored = write_participants(kept, out)
+    remove_materialized(kept)
+    return stored
 
 
 def validate_participant_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Approximations within tolerance, identities against union-find, ratings against a sequential run."""
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -147,7 +148,9 @@ def test_dedupe_matches_pandas(spark, data_root, tmp_dir):
     from scentlab.plans import archive_jobs
 
     d = f"{data_root}/odd"
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     got = archive_jobs.dedupe_participants(spark, d, f"{tmp_dir}/dedup")
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before  # no working copy stays
     rows = duck(d).execute("SELECT DISTINCT * FROM participant_results").df()
     sig_cols = ["comp_date", "location", "comp_type", "comp_class", "organizer", "section_idx", "row_idx",
                 "search_type", "dog_full_name", "points", "faults", "time_s", "placement", "start_number"]
