@@ -3,19 +3,24 @@
 A page's markup tokens are its container elements, told apart by the path of containers around them. Tokens
 that occur equally often on every page of a host form an equivalence class. A class is valid if it is on at
 least half of the host's pages; the valid classes whose tokens occur once per page nest into the host's
-template, and the text between their tokens fills its slots. The article is the innermost slot that still
-holds nearly all running text, with its heading. From it come the blocks of text; menus, headers, footers,
-sidebars, notices, adverts, forms and comments are left out wherever they stand.
+template, and the text between their tokens fills its slots. The article is the innermost slot that holds all
+running text of the template's containers. From it come the blocks of text; menus, headers, footers,
+sidebars, notices, adverts, forms and comments are left out wherever they stand. On a page with running text
+outside the slot, the slot is widened to the container around both.
 
-Occurrence vectors are compared by sums of hashes over the pages, so no host is gathered in one task. A page
-without the host's article slot gives all its running text. A null or empty page gives an empty text, as does
-one without running text. Pages with a null address are treated as one host. Repeated pages get equal results.
+Running text is headings and text that is not mostly links. What a container outside <article> and <main>
+says in the same words on every page belongs to the template, not to the article.
+
+Occurrence vectors are compared by sums of hashes over the pages, so no host is gathered in one task. A null or
+empty page gives an empty text, as does one without text. Pages with a null address are treated as one host.
+Repeated pages get equal results.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -47,21 +52,23 @@ ASIDE_NAMES = frozenset(
     "newsletter subscribe signup login share sharing social search form pagination pager complementary contentinfo dialog".split()
 )
 SUPPORT = 0.5
-NEARLY_ALL = 0.7
+# Pages of a host from which on equal words on all of them are taken for the template's.
+FIXED_PAGES = 3
 
 
 class Page:
     """Blocks of text with the container each is in, and the container tokens, of one page."""
 
     def __init__(self, markup: str | None):
-        self.blocks: list[tuple[str, str, bool]] = []  # container path, text, is a main heading
+        self.blocks: list[tuple[str, str, bool]] = []  # container path, text, is running text
         self.tokens: dict[str, int] = defaultdict(int)
         self._stack: list[tuple[str, str, bool]] = []  # tag, path, beside the article
         self._text: list[str] = []
-        self._heading = False
+        self._heading = self._link = False
+        self._linked = 0
         at, markup = 0, markup or ""
         for token in TOKEN.finditer(markup):
-            self._text.append(markup[at : token.start()])
+            self._add(markup[at : token.start()])
             at = token.end()
             tag = (token["tag"] or "").lower()
             if tag in BLOCKS:
@@ -71,9 +78,16 @@ class Page:
                     self._close(tag) if token["end"] else self._open(tag, token["attributes"])
             elif tag == "br":
                 self._text.append(" ")
-        self._text.append(markup[at:])
+            elif tag == "a":
+                self._link = not token["end"]
+        self._add(markup[at:])
         self._end_block()
 
+    def _add(self, text: str) -> None:
+        self._text.append(text)
+        if self._link:
+            self._linked += len(text)
+
     def _open(self, tag: str, attributes: str) -> None:
         names = sorted({re.sub(r"[^a-z]+", "-", n).strip("-") for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()})
         _, path, beside = self._stack[-1] if self._stack else ("", "", False)
@@ -95,66 +109,83 @@ class Page:
                 return
 
     def _end_block(self) -> None:
-        text = " ".join(html.unescape("".join(self._text)).split())
-        self._text = []
+        markup = "".join(self._text)
+        text = " ".join(html.unescape(markup).split())
         if text and not (self._stack and self._stack[-1][2]):
-            self.blocks.append((self._stack[-1][1] if self._stack else "", text, self._heading))
-
-    def text(self, slot: str | None) -> str:
-        inside = [text for path, text, _ in self.blocks if slot and (path == slot or path.startswith(slot + "/"))]
+            self.blocks.append((self._stack[-1][1] if self._stack else "", text, self._heading or 2 * self._linked <= len(markup)))
+        self._text, self._link, self._linked = [], False, 0
+
+    def text(self, slot: str, fixed: frozenset[str] = frozenset()) -> str:
+        """The text in the slot, widened until it holds all running text but that of the ``fixed`` containers."""
+        own = [(path, text, running) for path, text, running in self.blocks if path not in fixed or within(path, slot)]
+        wide = slot
+        while wide and not all(within(path, wide) for path, _, running in own if running):
+            wide = wide.rpartition("/")[0]
+        inside = [text for path, text, _ in own if within(path, wide)]
         return "\n\n".join(inside or [text for _, text, _ in self.blocks])
 
 
+def within(path: str, slot: str) -> bool:
+    return not slot or path == slot or path.startswith(slot + "/")
+
+
 def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slot) of pages (host, page, html): the path of each host's article slot."""
-    schema = "host string, page long, path string, n long, chars long, headings long"
+    """(host, slot, fixed) of pages (host, page, html): the paths of the article slot and of containers with fixed text."""
+    schema = "host string, page long, path string, n long, running boolean, said long"
 
     def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for of_host, number, markup in zip(frame["host"], frame["page"], frame["html"]):
                 page = Page(markup)
-                chars, headings = defaultdict(int), defaultdict(int)
-                for path, text, heading in page.blocks:
-                    while path:
-                        chars[path] += len(text)
-                        headings[path] += heading
-                        path = path.rpartition("/")[0]
-                rows += [(of_host, number, p, n, chars[p], headings[p]) for p, n in page.tokens.items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "path", "n", "chars", "headings"])
+                said, running = defaultdict(list), set()
+                for path, text, runs in page.blocks:
+                    said[path].append(text)
+                    if runs:
+                        running.add(path)
+                rows += [(of_host, number, p, n, p in running, zlib.crc32("\n".join(said[p]).encode("utf-8", "replace"))) for p, n in page.tokens.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "n", "running", "said"])
 
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)"))
     found = pages.mapInPandas(tokens, schema).groupBy("host", "path").agg(
-        vector.alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"), F.sum("headings").alias("headings")
+        vector.alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.max("running").alias("running"),
+        (F.min("said") == F.max("said")).alias("same"),
     )
     # Tokens of one class share their vector and so their pages: a valid class is on enough of them, once on each.
     whole = Window.partitionBy("host")
-    found = found.withColumn("all_pages", F.max("pages").over(whole))
-    classes = found.filter((F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("most") == 1))
-    classes = classes.withColumns({
-        "class_size": F.count(F.lit(1)).over(Window.partitionBy("host", "vector")),
-        "text": F.max("chars").over(whole), "all_headings": F.max("headings").over(whole),
-    })
-    slots = classes.filter((F.col("chars") >= NEARLY_ALL * F.col("text")) & (F.col("headings") >= NEARLY_ALL * F.col("all_headings")))
-    # The innermost such slot; of equally deep ones that of the larger class.
-    depth = F.size(F.split("path", "/"))
-    return slots.groupBy("host").agg(F.max_by("path", F.struct(depth, "class_size", "path")).alias("slot"))
+    found = found.withColumn("all_pages", F.max("pages").over(whole)).filter(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    fixed = F.col("running") & F.col("same") & (F.col("pages") >= FIXED_PAGES) & ~F.col("path").rlike(r"/(article|main)(\.|/|$)")
+    inner = F.concat("path", F.lit("/"))
+    found = found.withColumns({"fixed": fixed, "inner": inner, "class_size": F.count(F.lit(1)).over(Window.partitionBy("host", "vector"))})
+    # What the first and the last path in order begin with, all paths between them begin with too.
+    article = F.when(F.col("running") & ~F.col("fixed"), F.col("inner"))
+    found = found.withColumns({"first": F.min(article).over(whole), "last": F.max(article).over(whole)})
+    is_slot = (F.col("most") == 1) & F.col("first").startswith(F.col("inner")) & F.col("last").startswith(F.col("inner"))
+    innermost = F.when(is_slot, F.struct(F.size(F.split("path", "/")), "class_size", "path"))
+    return found.groupBy("host").agg(
+        F.max_by("path", innermost).alias("slot"), F.array_join(F.collect_list(F.when(F.col("fixed"), F.col("path"))), " ").alias("fixed")
+    )
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Add text, the article's blocks separated by an empty line."""
     placed = pages.withColumn("_host", host(F.col(url_column)))
     tokens = placed.select(F.col("_host").alias("host"), F.xxhash64(url_column, html_column).alias("page"), F.col(html_column).alias("html"))
-    slots = templates(tokens).select(F.col("host").alias("_host"), F.col("slot").alias("_slot"))
+    template = F.concat_ws(" ", F.coalesce("slot", F.lit("")), "fixed")
+    slots = templates(tokens).select(F.col("host").alias("_host"), template.alias("_slot"))
     joined = placed.join(slots, "_host", "left").withColumn("_page", F.concat(F.coalesce("_slot", F.lit("")), F.lit("\0"), F.coalesce(html_column, F.lit(""))))
 
     def text(column: pa.Array) -> list[list[str]]:
-        parts = [value.as_py().partition("\0") for value in column]
-        return [[Page(markup).text(slot) for slot, _, markup in parts]]
+        found = []
+        for value in column:
+            template, _, markup = value.as_py().partition("\0")
+            slot, *fixed = template.split(" ")
+            found.append(Page(markup).text(slot, frozenset(fixed)))
+        return [found]
 
     return add_columns(joined, "_page", text, T.StructType([T.StructField("text", T.StringType())])).drop("_host", "_slot", "_page")
 

@@ -257,3 +257,19 @@ def test_main_text_of_pages(spark):
     rows = [(n, f"https://a.example/{n}", page(f"Title {n}", "wo<b>rd</b>\n  s")) for n in range(4)] + [(8, None, None), (9, "https://b.example", "")]
     found = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{n: f"Title {n}\n\nword s more & more" for n in range(4)}, 8: "", 9: ""}
+
+
+def test_all_containers_of_an_article_are_kept(spark):
+    def page(n, story, more):
+        return (
+            f"<html><body><div class='top'><p>The Daily Example</p></div><div class='x'><a href='/'>Page {n}</a></div>"
+            f"<article><div class='story'><h1>Title {n}</h1><p>{story}</p></div>{more}</article></body></html>"
+        )
+    rows = [(n, page(n, f"story {n} " * 40, f"<div class='background'><p>back {n}</p></div>")) for n in range(5)]
+    rows += [(5, page(5, "teaser", "<div class='body'><p>the whole report</p></div>"))]
+    rows += [(6, page(6, "teaser", "").replace("</article>", "</article><section><p>a report elsewhere</p></section>"))]
+    pages = spark.createDataFrame([(n, "https://a.example/", h) for n, h in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n\n") for r in html_extraction.extract_text(pages).collect()}
+    assert all(found[n] == [f"Title {n}", f"story {n} " * 39 + f"story {n}", f"back {n}"] for n in range(5))
+    assert found[5] == ["Title 5", "teaser", "the whole report"]
+    assert found[6][-3:] == ["Title 6", "teaser", "a report elsewhere"] and "The Daily Example" not in found[6]
