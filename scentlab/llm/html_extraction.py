@@ -34,7 +34,7 @@ from scentlab.llm.texts import add_columns, read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|title|svg|select|button|textarea|iframe|object)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|iframe)(?=[\s/>])(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.S | re.I,
@@ -51,11 +51,34 @@ ASIDE_NAMES = frozenset(
     "sidebar aside widget related recommended comment comments disqus reply replies respond cookie cookies consent gdpr notice popup modal overlay "
     "newsletter subscribe signup login share sharing social search form pagination pager complementary contentinfo dialog".split()
 )
+# Elements whose content is no text of the page. Without an end tag they hide nothing.
+HIDDEN = frozenset("noscript template svg select button object".split())
 SUPPORT = 0.5
 # Pages of a host from which on equal words on all of them are taken for the template's.
 FIXED_PAGES = 3
 
 
+def visible_parts(markup: str) -> Iterator[tuple[str, re.Match | None]]:
+    """The text outside hidden elements in pieces, each with the token that follows it."""
+    tokens = list(TOKEN.finditer(markup))
+    ends, opened = {}, defaultdict(list)
+    for number, token in enumerate(tokens):
+        tag = (token["tag"] or "").lower()
+        if tag in HIDDEN:
+            if not token["end"]:
+                if not (tag == "svg" and token["attributes"].endswith("/")):
+                    opened[tag].append(number)
+            elif opened[tag]:
+                ends[opened[tag].pop()] = number
+    number = at = 0
+    while number < len(tokens):
+        yield markup[at : tokens[number].start()], tokens[number]
+        number = ends.get(number, number)
+        at = tokens[number].end()
+        number += 1
+    yield markup[at:], None
+
+
 class Page:
     """Blocks of text with the container each is in, and the container tokens, of one page."""
 
@@ -66,10 +89,10 @@ class Page:
         self._text: list[str] = []
         self._heading = self._link = False
         self._linked = 0
-        at, markup = 0, markup or ""
-        for token in TOKEN.finditer(markup):
-            self._add(markup[at : token.start()])
-            at = token.end()
+        for text, token in visible_parts(markup or ""):
+            self._add(text)
+            if token is None:
+                break
             tag = (token["tag"] or "").lower()
             if tag in BLOCKS:
                 self._end_block()
@@ -80,7 +103,6 @@ class Page:
                 self._text.append(" ")
             elif tag == "a":
                 self._link = not token["end"]
-        self._add(markup[at:])
         self._end_block()
 
     def _add(self, text: str) -> None:

@@ -273,3 +273,15 @@ def test_all_containers_of_an_article_are_kept(spark):
     assert all(found[n] == [f"Title {n}", f"story {n} " * 39 + f"story {n}", f"back {n}"] for n in range(5))
     assert found[5] == ["Title 5", "teaser", "the whole report"]
     assert found[6][-3:] == ["Title 6", "teaser", "a report elsewhere"] and "The Daily Example" not in found[6]
+
+
+@pytest.mark.parametrize("hidden", [
+    "<svg class='i'/>", "<svg><title/><svg/><text>no</text></svg>", "<button>", "<select class='a'>", "<object data='x'>", "<svg>", "<button-group>",
+    "<button>no</button>", "<iframe src='x'/>", "<script>'<p>no'</script>", "<template><template>no</template>no</template>",
+])
+def test_hidden_elements_end_where_they_do(hidden):
+    assert html_extraction.Page(f"<article><p>one</p>{hidden}<p>two</p><p>3<button>no</button></p></article>").text("") == "one\n\ntwo\n\n3"
+
+
+def test_unclosed_script_hides_the_rest():
+    assert html_extraction.Page("<p>one</p><script>var a = '<p>two</p>'").text("") == "one"
