@@ -16,9 +16,9 @@ from scentlab.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language: null or empty texts, and those without letters."""
+    """Drop documents that can have no language: null or empty texts, and those without letters."""
     found = language.identify(docs, language.fit_on_sample(docs))
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return found.filter("has_letters").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

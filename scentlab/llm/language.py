@@ -7,7 +7,8 @@ labelled words are the spans. A text's language is the one that labels most of i
 score is that share.
 
 A text that is null or has no letter is ``und`` with score 0 and no spans. Ties go to the language that comes
-first by name. Without any labelled text every result is ``und``. Repeated rows get equal results.
+first by name. Without any labelled text every result is ``und``; ``has_letters`` tells such texts from those
+without a letter. Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -173,11 +174,12 @@ def decode(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENAL
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("lang", T.StringType())])
 FIELDS = T.StructType([
     T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("lang_spans", T.ArrayType(SPAN)),
+    T.StructField("has_letters", T.BooleanType()),
 ])
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """Add lang_pred, score and lang_spans (code points, end exclusive, language) to the documents."""
+    """Add lang_pred, score, lang_spans (code points, end exclusive, language) and has_letters to the documents."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(texts: pa.Array) -> list[pa.Array]:
@@ -218,7 +220,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", p
             [pa.array(starts[begin]), pa.array(ends[finish]), pa.array(names[labels[begin]], pa.string())], names=["start", "end", "lang"]
         )
         per_row = np.concatenate([[0], np.cumsum(np.bincount(rows[begin], minlength=len(counts)))]).astype(np.int32)
-        return [pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(share), pa.ListArray.from_arrays(pa.array(per_row), spans)]
+        predicted = pa.array(names[np.where(known, best, -1)], pa.string())
+        return [predicted, pa.array(share), pa.ListArray.from_arrays(pa.array(per_row), spans), pa.array(total > 0)]
 
     return add_columns(docs, text_column, label, FIELDS, DECODED_BYTES)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scentlab.llm import (
     decontamination, exact_dedup, html_extraction, language, mixing, near_duplicates, pii, repeated_text, secrets, tagger, toxicity,
 )
@@ -285,3 +286,11 @@ def test_hidden_elements_end_where_they_do(hidden):
 
 def test_unclosed_script_hides_the_rest():
     assert html_extraction.Page("<p>one</p><script>var a = '<p>two</p>'").text("") == "one"
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_with_letters_stay_whatever_their_language(spark, lang):
+    rows = [(1, "some plain words", lang), (2, "Ünï", lang), (3, "12 — 🙂", lang), (4, "", lang), (5, None, lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
