@@ -6,8 +6,8 @@ not depend on the number of items. A match counts when it is ``window`` words lo
 ``coverage`` of an item that is shorter.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case. A null or
-empty document has no words and is clean; an item without words, or a null one, matches nothing; repeated
-items match together. Items are split into parts of about ``PART_WORDS`` words; each part has its own
+empty document has no words and is clean; an item without words, or a null text, matches nothing; repeated
+items match together. An item without an id matches like others, but no list names it. Items are split into parts of about ``PART_WORDS`` words; each part has its own
 automaton and its own pass over the documents, which bounds what is broadcast.
 """
 
@@ -35,7 +35,7 @@ PART_WORDS = 500_000
 class ItemAutomaton:
     """Suffix automaton over the words of many items, marked where a match is long enough to count."""
 
-    def __init__(self, items: Iterable[tuple[str, list[bytes]]], window: int = WINDOW, coverage: float = COVERAGE):
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int = WINDOW, coverage: float = COVERAGE):
         self.next: list[dict[bytes, int]] = [{}]
         self.link = [-1]
         self.length = [0]
@@ -48,7 +48,7 @@ class ItemAutomaton:
         for item, ws in items:
             needed = min(window, math.ceil(coverage * len(ws)))
             for state in self._states_of_runs(ws, needed):
-                marks[state][needed].add(item)
+                marks[state][needed].update([] if item is None else [item])
         # What counts at a state also counts wherever the state is a suffix; shorter states come first.
         self.marks: list[tuple[tuple[int, frozenset[str]], ...]] = [()] * len(self.next)
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
@@ -129,13 +129,13 @@ class ItemAutomaton:
         return [(a, b) for a, b in spans], found
 
 
-def item_parts(items: DataFrame, id_column: str, text_column: str, part_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+def item_parts(items: DataFrame, id_column: str, text_column: str, part_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     """The items in parts of about ``part_words`` words, one at a time."""
-    rows = items.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
+    rows = items.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / 5 / part_words))
     for part in range(parts):
-        yield [(r["id"], words(r["text"])) for r in rows.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).collect()]
+        yield [(r["id"], words(r["text"])) for r in rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()]
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:

@@ -294,3 +294,12 @@ def test_texts_with_letters_stay_whatever_their_language(spark, lang):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_items_without_an_id_match(spark):
+    items = spark.createDataFrame([(None, "the zebra quietly"), ("b", "zebra quietly"), (None, None)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "See the zebra quietly go"), (2, "the zebra")], "doc_id long, text string")
+    for part_words in (500_000, 1):
+        found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.contamination(docs, items, part_words=part_words).collect()}
+        assert found == {1: (3, ["b"]), 2: (0, [])}
+    assert {r.doc_id: r.text for r in decontamination.remove_matches(docs, items).collect()} == {1: "See  go", 2: "the zebra"}
