@@ -37,6 +37,11 @@ CLASSES = (
         r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[0-9A-Za-z+/_-]{20,}(?![0-9A-Za-z+/_-])",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 3.9,
     ),
+    # Letters of one case with digits, more than hexadecimal ones.
+    (r"(?<![0-9A-Za-z])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z])", "0123456789abcdefghijklmnopqrstuvwxyz", 3.55),
+    (r"(?<![0-9A-Za-z])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.55),
+    # Letters only: compound words reach 3.6.
+    (r"(?<![0-9A-Za-z])[A-Za-z]{20,}(?![0-9A-Za-z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 3.75),
 )
 # Strings that look random but are no secrets: alphabets written out, placeholders, and UUID-like groups.
 ALLOWED = (

@@ -303,3 +303,13 @@ def test_items_without_an_id_match(spark):
         found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.contamination(docs, items, part_words=part_words).collect()}
         assert found == {1: (3, ["b"]), 2: (0, [])}
     assert {r.doc_id: r.text for r in decontamination.remove_matches(docs, items).collect()} == {1: "See  go", 2: "the zebra"}
+
+
+def test_random_keys_of_every_alphabet(spark):
+    # The keys are made up for the test.
+    keys = ["k3v9x0q7zt5m1w8r2yhp6n4s", "mzxw6ytboi4gk3dpfqvr2s7hjn5a", "MZXW6YTBOI4GK3DPFQVR2S7HJN5A", "qWzXvTrLpKmJhGbNcYdFsUeAoI"]
+    words = ["Donaudampfschifffahrtsgesellschaft", "internationalisation", "pppppppppp1111111111pppppz", "keitstlichschenverpf"]
+    rows = [(n, f"see {run} here") for n, run in enumerate(keys + words)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found}
+    assert spans == {n: [("entropy", 4, 4 + len(run))] if run in keys else [] for n, run in enumerate(keys + words)}
