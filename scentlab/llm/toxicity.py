@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scentlab.llm.texts import WORD_TABLE, add_columns, hash_fold, read_table, smallest_by_hash, text_buffer, word_bounds, words
+from scentlab.llm.texts import WORD_TABLE, add_columns, hash_fold, read_table, text_buffer, word_bounds, words
 
 # Labelled texts of each kind that the model is fitted on: those whose ids hash lowest.
 TEXTS_PER_LABEL = 6000
@@ -180,11 +180,16 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def labelled_sample(labels: DataFrame, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows (doc_id, toxic) of each label, those whose ids hash lowest; each task keeps only its lowest."""
+    parts = [labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
+    return parts[0].unionByName(parts[1])
+
+
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = hash_fold("doc_id", 3) == 1
-    chosen = smallest_by_hash(labels.filter(~held_out & F.col("toxic").isNotNull()), "toxic", "doc_id", TEXTS_PER_LABEL)
-    model = fit(docs.join(chosen, "doc_id"))
+    model = fit(docs.join(labelled_sample(labels.filter(~held_out), TEXTS_PER_LABEL), "doc_id"))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -14,7 +14,7 @@ from scentlab.llm import (
     decontamination, exact_dedup, html_extraction, language, mixing, near_duplicates, pii, repeated_text, secrets, tagger, toxicity,
 )
 from scentlab.llm.suffix_array import suffix_array
-from scentlab.llm.texts import keep_once, words
+from scentlab.llm.texts import keep_once, smallest_by_hash, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 WORDS = "the of and was that for with this from have erin thor anle tiond rehan oushe ".split()
@@ -313,3 +313,11 @@ def test_random_keys_of_every_alphabet(spark):
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found}
     assert spans == {n: [("entropy", 4, 4 + len(run))] if run in keys else [] for n, run in enumerate(keys + words)}
+
+
+def test_labelled_sample_is_cut_in_every_partition(spark):
+    labels = spark.createDataFrame([(n, n % 7 == 0 and 1 or 0) for n in range(500)] + [(500, None)], "doc_id long, toxic int").repartition(6)
+    found = toxicity.labelled_sample(labels, 50)
+    assert sorted(found.collect()) == sorted(smallest_by_hash(labels.filter("toxic is not null"), "toxic", "doc_id", 50).collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
