@@ -21,10 +21,10 @@ def brute_runs(words):
             while end + q < len(words) and words[end] == words[end + q]:
                 end += 1
             length = end - start + q
-            stretch = words[start : start + length]
-            smaller = any(all(stretch[i] == stretch[i + p] for i in range(length - p)) for p in range(1, q))
-            if end > start and length >= max(6, 4 * q) and not smaller:
-                found.append((start, length, q))
+            if end > start and length >= max(6, 4 * q):
+                stretch = words[start : start + length]
+                if not any(all(stretch[i] == stretch[i + p] for i in range(length - p)) for p in range(1, q)):
+                    found.append((start, length, q))
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
 
