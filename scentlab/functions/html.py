@@ -25,6 +25,7 @@ column expressions, so only this stage runs in Python.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -60,12 +61,18 @@ SKIPPED_TEXT_TAGS = frozenset(["script", "style", "template"])
 
 
 class _Capture:
-    """Text nodes seen while an element is open."""
+    """The text nodes seen while an element is open: a stretch of the page's list of them, which holds each once."""
 
-    __slots__ = ("nodes",)
+    __slots__ = ("page", "start", "end")
 
-    def __init__(self) -> None:
-        self.nodes: list[str] = []
+    def __init__(self, page: list[str]) -> None:
+        self.page = page
+        self.start = len(page)
+        self.end: int | None = None
+
+    @property
+    def nodes(self) -> list[str]:
+        return self.page[self.start : self.end]
 
     def text(self) -> str:
         return "".join(self.nodes)
@@ -89,7 +96,8 @@ class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[_Open] = []
-        self.active: list[_Capture] = []
+        self.open_tags: Counter[str] = Counter()
+        self.texts: list[str] = []
         self.anchors: list[tuple[str, _Capture]] = []
         self.buttons: list[tuple[_Capture, str, str]] = []
         self.h2s: list[_Capture] = []
@@ -104,14 +112,14 @@ class _PageParser(HTMLParser):
 
     # -- helpers
     def _start_capture(self, node: _Open) -> _Capture:
-        cap = _Capture()
+        cap = _Capture(self.texts)
         node.captures.append(cap)
-        self.active.append(cap)
         return cap
 
     def _close(self, node: _Open) -> None:
+        self.open_tags[node.tag] -= 1
         for cap in node.captures:
-            self.active.remove(cap)
+            cap.end = len(self.texts)
         if node.li_item is not None:
             self.open_items.pop()  # items close last in, first out
         if node.ul_root:
@@ -157,6 +165,7 @@ class _PageParser(HTMLParser):
         if tag in SKIPPED_TEXT_TAGS:
             self.skip_text += 1
         self.stack.append(node)
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -165,11 +174,11 @@ class _PageParser(HTMLParser):
 
     def handle_endtag(self, tag):
         self._end_text()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                while len(self.stack) > i:
-                    self._close(self.stack.pop())
-                return
+        if not self.open_tags[tag]:
+            return
+        while self.stack[-1].tag != tag:
+            self._close(self.stack.pop())
+        self._close(self.stack.pop())
 
     def handle_comment(self, data):
         self._end_text()
@@ -187,8 +196,7 @@ class _PageParser(HTMLParser):
             self.stack[-1].children += 1
         if self.skip_text:
             return
-        for cap in self.active:
-            cap.nodes.append(data)
+        self.texts.append(data)
 
     def finish(self) -> dict:
         self.close()
@@ -197,7 +205,7 @@ class _PageParser(HTMLParser):
             self._close(self.stack.pop())
         judge_p = None
         for cap, node in self.paragraphs:
-            if node.only_text and node.children == 1 and len(cap.nodes) == 1 and "Domare" in cap.nodes[0]:
+            if node.only_text and node.children == 1 and cap.end - cap.start == 1 and "Domare" in cap.nodes[0]:
                 judge_p = cap.nodes[0]
                 break
         return {

@@ -18,33 +18,38 @@ from scentlab.operators.listings import BASE_URL
 SECTION_MARK = "sok="
 
 
-def latest_page_fetches(fetched: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """One row per URL: its latest successful fetch, or a failure marker.
-
-    A single aggregate: ``max_by`` keeps one candidate page per URL per task
-    during partial aggregation, so repeated fetches of a page are reduced
-    before the shuffle. ``carry`` names columns that are constant per URL
-    (such as a button text joined on) and are kept alongside.
-    """
-    carry = carry or []
+def _fetch_summary(fetched: DataFrame, keys: list[str]) -> DataFrame:
+    """Per URL its fetch counts and times, and which fetch has its current page. No markup leaves a task."""
     ok_at = F.when(F.col("html").isNotNull(), F.col("fetched_at"))
-    agg = fetched.groupBy("url", *carry).agg(
-        F.count("html").alias("_n_ok"),
+    return fetched.groupBy(*keys).agg(
         F.max(ok_at).alias("_ok_at"),
+        F.max_by(F.xxhash64("html"), ok_at).alias("_page"),
         F.max("fetched_at").alias("_any_at"),
-        F.max_by(F.col("html"), ok_at).alias("html"),
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("html").isNull()).alias("failures"),
     )
-    ok = F.col("_n_ok") > 0
-    return agg.select(
-        "url",
-        *carry,
-        ok.alias("ok"),
-        F.when(ok, F.col("_ok_at")).otherwise(F.col("_any_at")).alias("fetched_at"),
-        F.when(ok, F.col("html")).alias("html"),
-        "attempts",
-        "failures",
+
+
+def _with_markup(chosen: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Fetch only the markup of the chosen fetches; copies of a fetch count once."""
+    markup = fetched.filter(F.col("html").isNotNull()).select(
+        "url", F.col("fetched_at").alias("_ok_at"), F.xxhash64("html").alias("_page"), "html"
+    )
+    return chosen.join(markup, ["url", "_ok_at", "_page"]).distinct()
+
+
+def latest_page_fetches(fetched: DataFrame) -> DataFrame:
+    """One row per URL: its latest successful fetch, or a failure marker.
+
+    The winning fetch is chosen by URL and time first; the markup is joined to the winners afterwards, so pages
+    that lost are never shuffled and no page is sorted by an aggregate.
+    """
+    summary = _fetch_summary(fetched, ["url"])
+    ok = _with_markup(summary.filter(F.col("_ok_at").isNotNull()), fetched)
+    failed = summary.filter(F.col("_ok_at").isNull())
+    columns = ["attempts", "failures"]
+    return ok.select("url", F.lit(True).alias("ok"), F.col("_ok_at").alias("fetched_at"), "html", *columns).unionByName(
+        failed.select("url", F.lit(False).alias("ok"), F.col("_any_at").alias("fetched_at"), F.lit(None).cast("string").alias("html"), *columns)
     )
 
 
@@ -53,10 +58,15 @@ def fetched_ok(fetched: DataFrame) -> DataFrame:
     return fetched.groupBy("url").agg((F.count("html") > 0).alias("ok"))
 
 
-def current_pages(fetched: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """(url, html) of every URL with a successful fetch, from its latest such fetch."""
-    carry = carry or []
-    return latest_page_fetches(fetched, carry).filter(F.col("ok")).select("url", *carry, "html")
+def current_pages(fetched: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """(url, html) of every URL with a successful fetch, from its latest such fetch.
+
+    ``wanted`` narrows the result to its ``url`` values, each given once, and its other columns are added.
+    """
+    extra = [] if wanted is None else [c for c in wanted.columns if c != "url"]
+    among = fetched if wanted is None else fetched.join(wanted, "url")
+    chosen = _fetch_summary(among, ["url", *extra]).filter(F.col("_ok_at").isNotNull()).select("url", *extra, "_ok_at", "_page")
+    return _with_markup(chosen, fetched).select("url", *extra, "html")
 
 
 def resolve_target(target: Column, base_url: str = BASE_URL) -> Column:

@@ -105,7 +105,11 @@ def clean_rows(spark: SparkSession, out_path: str, schema: T.StructType) -> Data
 
 
 def import_results(spark: SparkSession, path: str, out_path: str | None = None, multiline: bool = True) -> DataFrame:
-    """Load JSON result files (a file, folder or glob) into a Parquet archive, one folder per run, and return it."""
+    """Load JSON result files (a file, folder or glob) into a Parquet archive, one folder per run, and return it.
+
+    Runs of the archive that the files do not hold stay as they are; importing a run again replaces it.
+    """
     out = out_path or scratch_path(spark, "imported-results")
-    read_results_json(spark, path, multiline).write.mode("overwrite").partitionBy("batch_id").parquet(out)
+    found = read_results_json(spark, path, multiline)
+    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
     return read_archive(spark, out, RESULT_SNAPSHOT)

@@ -89,8 +89,7 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed_section_pages(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     fetched = tables.fetched_pages(spark, data_dir)
     subs = pages.section_pages(pages.subpage_manifests(fetched, base_url))
-    # One join narrows the fetch log to section pages and brings their button text.
-    return parse_pages(pages.current_pages(fetched.join(subs, "url"), carry=["button_text"]))
+    return parse_pages(pages.current_pages(fetched, subs))
 
 
 def result_rows(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:

@@ -44,6 +44,11 @@ def test_only_page_parsing_uses_python(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_pages_are_chosen_before_their_markup_is_moved(spark, data_root):
+    plan = plan_of(collect_jobs.latest_page_fetches(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan and "max_by(html" not in plan
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_results_ignore_partitioning(spark, data_root, parts):
     p = tables.participant_results(spark, f"{data_root}/odd")

@@ -3,7 +3,7 @@
 import math
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import example, given, HealthCheck, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,6 +43,7 @@ def test_time_to_seconds_matches_rule(spark, values):
 
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(link_texts, min_size=1, max_size=30))
+@example(texts=["Anordnare: Arrangör: 2025-01-15", "2025-01-15 Lund Arrangör: A B Anordnare: C Arrangör: D Anordnare: E"])
 def test_metadata_matches_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     rows = df.orderBy("i").select(*metadata.metadata_columns(F.col("t"))).collect()

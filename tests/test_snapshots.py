@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from scentlab import schemas
 from scentlab.operators import flatten
+from scentlab.plans import archive_jobs
 from scentlab.sources import snapshots
 
 
-def competition(arr, dog="Ekens Rex"):
+def competition(arr, dog="Skogens Tuva"):
     # Made-up competition record in the archive's JSON form.
     return {
         "url": f"https://results.example/?page=showres&arr={arr}&sok=0",
         "datum": "2025-02-01", "plats": "Lund", "typ": "TSM", "klass": "NW2",
         "arrangör": "Klubb Å", "anordnare": "Klubb B",
         "resultat": [{"sök": "total", "domare": ["Anna Berg"], "tabell": [
-            {"placement": 1, "dog_call_name": "Rex", "points": 100, "faults": 0, "time": "01:33,35",
+            {"placement": 1, "dog_call_name": "Tuva", "points": 85, "faults": 0, "time": "02:10,40",
              "start_number": 2, "handler": "Bo Ek", "dog_full_name": dog, "dog_breed": "Beagle"}]}],
     }
 
@@ -31,8 +32,8 @@ def test_read_json_array_snapshot(spark, tmp_dir):
     assert [r.batch_id for r in rows] == ["20250301_120000"] * 2
     assert rows[0].arrangor == "Klubb Å" and rows[0].resultat[0].sok == "total"
     flat = flatten.participants_from_snapshots(df).orderBy("dog_full_name").collect()
-    assert [r.dog_full_name for r in flat] == ["Ekens Rex", "Åsas Mira"]
-    assert abs(flat[0].time_s - 93.35) < 1e-9
+    assert [r.dog_full_name for r in flat] == ["Skogens Tuva", "Åsas Mira"]
+    assert abs(flat[0].time_s - 130.4) < 1e-9
 
 
 def test_collected_urls_skip_bad_files(spark, tmp_dir):
@@ -71,3 +72,23 @@ def test_parquet_archive_batches(spark, tmp_dir):
     got = snapshots.read_archive(spark, root, schemas.RESULT_SNAPSHOT).groupBy("batch_id").count().collect()
     assert sorted((r.batch_id, r["count"]) for r in got) == [("20250101_000000", 2), ("20250102_000000", 1)]
     assert snapshots.read_archive(spark, f"{tmp_dir}/none", schemas.RESULT_SNAPSHOT).count() == 0
+
+
+def test_importing_more_files_keeps_earlier_runs(spark, tmp_dir):
+    for stamp, arrs in (("20250101_000000", [1, 2]), ("20250102_000000", [3])):
+        with open(f"{tmp_dir}/results_{stamp}.json", "w", encoding="utf-8") as fh:
+            json.dump([competition(a) for a in arrs], fh)
+        archive_jobs.import_results(spark, f"{tmp_dir}/results_{stamp}.json", f"{tmp_dir}/archive")
+    archive = archive_jobs.import_results(spark, f"{tmp_dir}/results_{stamp}.json", f"{tmp_dir}/archive")  # the same run again
+    assert sorted(r.url for r in archive.collect()) == sorted(competition(a)["url"] for a in (1, 2, 3))
+
+
+def test_first_competition(spark):
+    rows = [
+        ("20250102", "https://results.example/a", "2025-01-02", "Lund", "TSM", "NW1", "", "", []),
+        ("20250101", None, "2025-01-03", "Ystad", "TSM", "NW1", "", "", None),
+        ("20250101", "https://results.example/c", "2025-01-01", "Malmö", "TEM", "NW2", "", "", [("total", None, None), ("Fordon", None, None)]),
+    ]
+    first = lambda some: [tuple(r) for r in flatten.preview_first_competition(spark.createDataFrame(some, schemas.RESULT_SNAPSHOT)).collect()]
+    assert first(rows) == [("20250101", "https://results.example/c", "2025-01-01", "Malmö", "TEM", "NW2", 2)]
+    assert first(rows[:2]) == [("20250101", None, "2025-01-03", "Ystad", "TSM", "NW1", None)]
