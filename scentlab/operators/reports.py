@@ -125,11 +125,23 @@ FROM participant_results"""
 FACETS = ["comp_type", "search_type", "comp_class", "judges", "dog_breed"]
 
 
-def _position_code(section_idx: Column, row_idx: Column) -> Column:
+def position_code(section_idx: Column, row_idx: Column) -> Column:
     """(section_idx, row_idx) as one long with the same order (for any two ints)."""
     return section_idx.cast("long") * F.lit(2**32) + (row_idx.cast("long") + F.lit(2**31))
 
 
+def by_first_appearance(per_competition: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Values with their ``position`` by first appearance within each group, and their total ``n``.
+
+    ``per_competition`` has one row per group, value and competition, with the least position ``code`` there.
+    """
+    firsts = per_competition.groupBy(*groups, value).agg(
+        F.min(F.struct("batch_id", "comp_seq", "code")).alias("first_key"), F.sum("n").alias("n")
+    )
+    order = [F.col("first_key.batch_id"), F.col("first_key.comp_seq"), F.col("first_key.code"), F.col(value)]
+    return position_within(firsts, groups, order)
+
+
 def facet_values(participants: DataFrame) -> DataFrame:
     """Distinct values of each filter column in order of first appearance.
 
@@ -140,25 +152,16 @@ def facet_values(participants: DataFrame) -> DataFrame:
     much smaller table. The ranking itself is distributed (``position_within``),
     so a facet with millions of values (dog names) is never sorted in one task.
     """
-    code = _position_code(F.col("section_idx"), F.col("row_idx")).alias("code")
-    all_rows = participants.select(
-        "batch_id", "comp_seq", code,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in FACETS])).alias("fv"),
-    ).select("batch_id", "comp_seq", "code", "fv.facet", "fv.value")
-    dogs = filter_searches(participants).select(
-        "batch_id", "comp_seq", code, F.lit("dog_full_name").alias("facet"), F.col("dog_full_name").alias("value")
-    )
-    per_competition = all_rows.unionByName(dogs).groupBy("facet", "value", "batch_id", "comp_seq").agg(
-        F.min("code").alias("code")
-    )
-    firsts = per_competition.groupBy("facet", "value").agg(
-        F.min(F.struct("batch_id", "comp_seq", "code")).alias("first_key")
-    )
-    ranked = position_within(
-        firsts,
-        ["facet"],
-        [F.col("first_key.batch_id"), F.col("first_key.comp_seq"), F.col("first_key.code"), F.col("value")],
+    code = position_code(F.col("section_idx"), F.col("row_idx")).alias("code")
+    facet = lambda c: F.struct(F.lit(c).alias("facet"), F.col(c).alias("value"))
+    filters = F.array(*[facet(c) for c in FACETS])
+    # Dogs are offered for the default search type only.
+    offered = F.when(F.col("search_type") == "total", F.concat(filters, F.array(facet("dog_full_name")))).otherwise(filters)
+    values = participants.select("batch_id", "comp_seq", code, F.explode(offered).alias("fv")).select(
+        "batch_id", "comp_seq", "code", "fv.facet", "fv.value"
     )
+    per_competition = values.groupBy("facet", "value", "batch_id", "comp_seq").agg(F.min("code").alias("code"), F.count(F.lit(1)).alias("n"))
+    ranked = by_first_appearance(per_competition, ["facet"], "value")
     return ranked.select("facet", "value", F.col("position").cast("int").alias("position"))
 
 
@@ -210,19 +213,24 @@ def histogram(rows: DataFrame, col: str, nbins: int = 10) -> DataFrame:
     ``width * nbins >= max - min``; a value lies in the bin starting at
     ``floor(x / width) * width``. Empty bins and NULLs are omitted.
     """
-    kept = rows.filter(F.col(col).isNotNull())
+    return histogram_of_counts(rows.groupBy(col).agg(F.count(F.lit(1)).alias("n")), col, nbins)
+
+
+def histogram_of_counts(counts: DataFrame, col: str, nbins: int = 10) -> DataFrame:
+    """``histogram`` of rows already counted per value, in ``n``."""
+    kept = counts.filter(F.col(col).isNotNull())
     width = (
         kept.agg((F.max(col) - F.min(col)).cast("long").alias("spread"))
         .select(F.array_min(F.filter(F.array(*[F.lit(w).cast("long") for w in _NICE_WIDTHS]),
                                      lambda w: w * nbins >= F.col("spread"))))
         .scalar()
     )
-    with_width = kept.select(F.col(col), width.alias("w"))
     start = (F.floor(F.col(col) / F.col("w")) * F.col("w")).cast("int")
     return (
-        with_width.select(start.alias("bin_start"), F.col("w").cast("int").alias("w"))
+        kept.select(F.col(col), "n", width.alias("w"))
+        .select(start.alias("bin_start"), F.col("w").cast("int").alias("w"), "n")
         .groupBy("bin_start", "w")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .select("bin_start", (F.col("bin_start") + F.col("w")).cast("int").alias("bin_end"), "n")
     )
 
@@ -257,6 +265,11 @@ TIME_BAND_OVER = (4, ">5min", 300.0)
 
 def time_bands(rows: DataFrame) -> DataFrame:
     """Counts per fixed time band; zero, negative and NaN times are in no band."""
+    return time_bands_of_counts(rows.select("time_s", F.lit(1).alias("n")))
+
+
+def time_bands_of_counts(counts: DataFrame) -> DataFrame:
+    """``time_bands`` of rows already counted per time, in ``n``."""
     t = F.col("time_s")
     idx = F.when(t <= 0, None)
     label = F.when(t <= 0, None)
@@ -266,10 +279,10 @@ def time_bands(rows: DataFrame) -> DataFrame:
     idx = idx.when(t > TIME_BAND_OVER[2], F.lit(TIME_BAND_OVER[0]))
     label = label.when(t > TIME_BAND_OVER[2], F.lit(TIME_BAND_OVER[1]))
     return (
-        rows.filter(t.isNotNull() & ~F.isnan(t) & (t > 0))
-        .select(idx.alias("band_idx"), label.alias("band"))
+        counts.filter(t.isNotNull() & ~F.isnan(t) & (t > 0))
+        .select(idx.alias("band_idx"), label.alias("band"), "n")
         .groupBy("band_idx", "band")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 
@@ -312,6 +325,11 @@ def binned_means(
     """
     kept = rows.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)))
     by_value = kept.groupBy(*group_cols, x).agg(F.sum(y).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return binned_means_of_sums(by_value, x, group_cols, bins, min_count)
+
+
+def binned_means_of_sums(by_value: DataFrame, x: str, group_cols: list[str], bins: int = 10, min_count: int = 5) -> DataFrame:
+    """``binned_means`` of rows already reduced to one per value of ``x``, with their number ``_n`` and sum ``_sum``."""
     spread = [F.min(x).alias("_mn"), F.max(x).alias("_mx")]
     limits = by_value.groupBy(*group_cols).agg(*spread) if group_cols else by_value.agg(*spread)
     limits = limits.select(*group_cols, _cut_edges(F.col("_mn"), F.col("_mx"), bins).alias("_edges"))
@@ -372,6 +390,11 @@ def start_bins(rows: DataFrame, group_cols: list[str], min_count: int = 5) -> Da
     """
     kept = rows.filter(F.col("start_number").isNotNull() & F.col("placement").isNotNull())
     by_start = kept.groupBy(*group_cols, "start_number").agg(F.sum("placement").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return start_bins_of_sums(by_start, group_cols, min_count)
+
+
+def start_bins_of_sums(by_start: DataFrame, group_cols: list[str], min_count: int = 5) -> DataFrame:
+    """``start_bins`` of rows already reduced to one per start number, with their number ``_n`` and sum ``_sum``."""
     size = F.greatest(F.lit(1), F.floor(F.max("start_number") / 10)).cast("long").alias("_size")
     if group_cols:
         by_start = by_start.join(by_start.groupBy(*group_cols).agg(size), group_cols)
@@ -434,7 +457,12 @@ def top_dogs(rows: DataFrame, k: int = 10, min_count: int = 10) -> DataFrame:
     Ties on the mean go to the name in code-point order. The ordering is a
     distributed top-k (each task keeps its own best k before the final merge).
     """
-    best = _dog_means(rows, []).filter(F.col("n") >= min_count).orderBy(F.col("avg_points").desc(), F.col("dog_full_name")).limit(k)
+    return best_dogs(_dog_means(rows, []), k, min_count)
+
+
+def best_dogs(means: DataFrame, k: int = 10, min_count: int = 10) -> DataFrame:
+    """``top_dogs`` of dogs with their mean ``avg_points`` over ``n`` scored rows."""
+    best = means.filter(F.col("n") >= min_count).orderBy(F.col("avg_points").desc(), F.col("dog_full_name")).limit(k)
     w = Window.orderBy(F.col("avg_points").desc(), F.col("dog_full_name"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "dog_full_name", "avg_points", "n")
 

@@ -2,8 +2,8 @@
 
 Each run evaluates several reports over the same rows. The result is one long
 table ``(report, row)`` where ``row`` is the report row as JSON, so a caller
-gets every figure of the run from a single DataFrame. Every report is its
-own aggregate over the scanned table; the notebook run first stores the
+gets every figure of the run from a single DataFrame. The dashboard's charts
+share one aggregate over the chosen rows; the notebook run first stores the
 flattened archive once and reads it back for all of its reports.
 """
 
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scentlab.operators import filters, flatten, reports
+from scentlab.operators import dashboard, filters, flatten, reports
 from scentlab.plans.archive_jobs import write_participants
-from scentlab.session import scratch_path
+from scentlab.session import materialize, scratch_path
 from scentlab.sources import tables
 
 
@@ -30,8 +30,8 @@ def _union(parts: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def drilldown_parts(participants: DataFrame, dog, comp_type=None, comp_class=None) -> list[tuple[str, DataFrame]]:
-    rows = filters.dog_searches(participants, dog, comp_type, comp_class)
+def drilldown_parts(rows: DataFrame) -> list[tuple[str, DataFrame]]:
+    """What is shown of one dog, from its rows."""
     return [
         ("dog_searches", rows.agg(F.count(F.lit(1)).alias("searches"))),
         ("dog_points_by_search", reports.dog_points_by_search(rows)),
@@ -42,7 +42,7 @@ def drilldown_parts(participants: DataFrame, dog, comp_type=None, comp_class=Non
 def dog_drilldown(spark: SparkSession, data_dir: str, dog=None, comp_type=None, comp_class=None) -> DataFrame:
     """One dog under type and class filters: searches, mean points per search type, latest ten."""
     p = tables.participant_results(spark, data_dir)
-    return _union(drilldown_parts(p, reports.busiest_dog(p) if dog is None else dog, comp_type, comp_class))
+    return _union(drilldown_parts(filters.dog_searches(p, reports.busiest_dog(p) if dog is None else dog, comp_type, comp_class)))
 
 
 def dashboard_report(
@@ -57,24 +57,33 @@ def dashboard_report(
 ) -> DataFrame:
     """The dashboard's run: overview, choice lists, filtered distributions and bins, top dogs, one dog."""
     p = tables.participant_results(spark, data_dir)
-    f = filters.filter_searches(p, search_type, comp_type, comp_class, judges, dog_breed)
-    chosen = reports.busiest_dog(p) if dog is None else dog
+    charts = dashboard.Summary(filters.filter_searches(p, search_type, comp_type, comp_class, judges, dog_breed))
+    # One dog's rows are read by several parts, so they are stored first.
+    chosen = materialize(filters.dog_searches(p, reports.busiest_dog(p) if dog is None else dog, comp_type, comp_class), "one-dog")
     parts = [
         ("overview", reports.overview(p)),
         ("facet_values", reports.facet_values(p)),
-        ("dog_choices", f.select("dog_full_name").filter(F.col("dog_full_name") != "").distinct()),
-        ("filtered_rows", f.agg(F.count(F.lit(1)).alias("n"))),
-        ("points_histogram", reports.histogram(f, "points")),
-        ("faults_histogram", reports.histogram(f, "faults")),
-        ("time_bands", reports.time_bands(f)),
-        ("points_by_time", reports.points_by_time(f)),
-        ("placement_by_start", reports.placement_by_start(f)),
-        ("top_dogs", reports.top_dogs(f)),
-        *drilldown_parts(p, chosen, comp_type, comp_class),
+        ("dog_choices", charts.dog_choices().select("dog_full_name").filter(F.col("dog_full_name") != "")),
+        ("filtered_rows", charts.searches),
+        ("points_histogram", charts.points_histogram),
+        ("faults_histogram", charts.faults_histogram),
+        ("time_bands", charts.time_bands),
+        ("points_by_time", charts.points_by_time),
+        ("placement_by_start", charts.placement_by_start),
+        ("top_dogs", charts.top_dogs),
+        *drilldown_parts(chosen),
     ]
     return _union(parts)
 
 
+def filtered_dashboard(
+    spark: SparkSession, data_dir: str, search_type: str = "total", comp_type=None, comp_class="NW2", judges=None, dog_breed=None
+) -> DataFrame:
+    """Every chart of the dashboard and the dog choice list under the viewer's filters."""
+    p = tables.participant_results(spark, data_dir)
+    return dashboard.filtered_dashboard(filters.filter_searches(p, search_type, comp_type, comp_class, judges, dog_breed))
+
+
 def notebook_profile(spark: SparkSession, data_dir: str, dog=None, out_path: str | None = None) -> DataFrame:
     """The notebook's run over the archive: flatten, preview, domains, cardinalities, one dog's report."""
     snapshots = tables.result_snapshots(spark, data_dir)
