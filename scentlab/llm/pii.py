@@ -13,6 +13,7 @@ results.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Callable, Iterator
 
@@ -34,15 +35,14 @@ def _digits(text: str) -> str:
 
 
 def is_ip(text: str) -> bool:
-    parts = re.findall(r"[0-9]+", text)
-    return len(parts) == 4 and all(int(p) <= 255 for p in parts if len(p) < 20) and all(len(p) < 20 for p in parts)
+    parts = [p.lstrip("0") for p in re.findall(r"[0-9]+", text)]
+    return len(parts) == 4 and all(len(p) <= 3 and int(p or "0") <= 255 for p in parts)
 
 
 def is_card(text: str) -> bool:
     """13 to 19 digits whose Luhn sum is a multiple of ten."""
     digits = [int(c) for c in reversed(_digits(text))]
-    total = sum(digits[0::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])
-    return 13 <= len(digits) <= 19 and total % 10 == 0
+    return 13 <= len(digits) <= 19 and (sum(digits[0::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
 
 
 def is_phone(text: str) -> bool:
@@ -53,12 +53,35 @@ def is_email(text: str) -> bool:
     return re.search(r"[^\s@]@[^\s@]+\.[^\s@]", text) is not None
 
 
-# Kind, pattern, check of its matches, check of a tagged span.
-KINDS: tuple[tuple[str, re.Pattern, Callable[[str], bool], Callable[[str], bool]], ...] = (
-    ("email", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda _: True, is_email),
-    ("ip", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), is_ip, is_ip),
-    ("card", re.compile(r"[0-9]([\x20-]?[0-9])+"), is_card, is_card),
-    ("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), is_phone, is_phone),
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Local part, at sign and domain, leftmost first. The search starts at the at signs: a long word has none."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        domain, start = DOMAIN.match(text, at + 1), at
+        while domain and start > end and text[start - 1] in LOCAL_PART:
+            start -= 1
+        if start < at:
+            end = domain.end()
+            yield start, end
+        at = text.find("@", max(at + 1, end))
+
+
+def matches_of(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
+    found = re.compile(pattern)
+    return lambda text: (m.span() for m in found.finditer(text))
+
+
+# Kind, search, check of what it finds, check of a tagged span.
+KINDS: tuple[tuple[str, Callable[[str], Iterator[tuple[int, int]]], Callable[[str], bool], Callable[[str], bool]], ...] = (
+    ("email", emails, lambda _: True, is_email),
+    # Where a run of digits doesn't begin an address, no later digit of it does.
+    ("ip", matches_of(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), is_ip, is_ip),
+    ("card", matches_of(r"[0-9]([\x20-]?[0-9])+"), is_card, is_card),
+    ("phone", matches_of(r"\+[0-9][\x20().0-9-]+[0-9]"), is_phone, is_phone),
 )
 SIGNS = re.compile(r"[0-9@]+")
 
@@ -74,7 +97,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not SIGNS.search(text):
         return []
     kinds = range(len(KINDS)) if "@" in text else range(1, len(KINDS))
-    return [(k, m.start(), m.end()) for k in kinds for m in KINDS[k][1].finditer(text) if KINDS[k][2](m[0])]
+    return [(k, start, end) for k in kinds for start, end in KINDS[k][1](text) if KINDS[k][2](text[start:end])]
 
 
 def window_starts(text: str) -> list[int]:
@@ -147,8 +170,17 @@ def decoded_spans(text: str, start: int, tags: np.ndarray, margins: np.ndarray)
 def reconcile(fixed: list[Span], tagged: list[tuple[float, Span]]) -> list[Span]:
     """All fixed spans, and of the tagged ones the surest that overlap neither those nor each other."""
     kept = list(fixed)
+    # What is covered so far, as sorted stretches that don't overlap: a new span can only touch its neighbours there.
+    covered: list[tuple[int, int]] = []
+    for start, end in sorted((a, b) for _, a, b in fixed):
+        if covered and start < covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(end, covered[-1][1]))
+        else:
+            covered.append((start, end))
     for _, span in sorted(set(tagged), key=lambda x: (-x[0], x[1])):
-        if all(span[2] <= a or span[1] >= b for _, a, b in kept):
+        at = bisect.bisect(covered, span[1:])
+        if (at == 0 or covered[at - 1][1] <= span[1]) and (at == len(covered) or covered[at][0] >= span[2]):
+            covered.insert(at, span[1:])
             kept.append(span)
     return sorted(kept)
 

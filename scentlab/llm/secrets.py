@@ -12,6 +12,7 @@ results; a text of which one format finds nothing still gets the spans of the ot
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -29,19 +30,19 @@ FORMATS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
-# Character classes of candidates: pattern of a run, its alphabet, and the entropy in bits that a window must reach.
+# Character classes of candidates: pattern of a run, and the entropy in bits that a window must reach.
 WINDOW = 20
 CLASSES = (
-    (r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])", "0123456789abcdefABCDEF", 3.1),
+    (r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])", 3.1),
     (
         r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[0-9A-Za-z+/_-]{20,}(?![0-9A-Za-z+/_-])",
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 3.9,
+        3.9,
     ),
     # Letters of one case with digits, more than hexadecimal ones.
-    (r"(?<![0-9A-Za-z])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z])", "0123456789abcdefghijklmnopqrstuvwxyz", 3.55),
-    (r"(?<![0-9A-Za-z])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.55),
+    (r"(?<![0-9A-Za-z])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z])", 3.55),
+    (r"(?<![0-9A-Za-z])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])", 3.55),
     # Letters only: compound words reach 3.6.
-    (r"(?<![0-9A-Za-z])[A-Za-z]{20,}(?![0-9A-Za-z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 3.75),
+    (r"(?<![0-9A-Za-z])[A-Za-z]{20,}(?![0-9A-Za-z])", 3.75),
 )
 # Strings that look random but are no secrets: alphabets written out, placeholders, and UUID-like groups.
 ALLOWED = (
@@ -65,31 +66,37 @@ def matches(text: Column, rank: int, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), rows).otherwise(F.array().cast("array<struct<rank:int,gap:int,found:string,value:int>>"))
 
 
-def highest_entropy(run: str, alphabet: str, window: int = WINDOW) -> Column:
+def highest_entropy(run: str, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` consecutive characters of the column ``run``.
 
-    One pass: each step adds one to the count of the character that enters and takes one from that which leaves.
+    One pass: a character that enters or leaves the window changes its own count by one, and only that count's part
+    of the sum over n * log2(n) changes. Each step looks at one window of characters, wherever in the run it is.
     """
+    part = lambda n: n * math.log2(n) if n else 0.0
+    changes = ", ".join(f"{part(n + 1) - part(n)}D" for n in range(window))
+    # How often the character at a position occurs among ``window`` - 1 others, those before or after it.
+    others = lambda at, first: f"size(filter(slice(codes, {first}, {window - 1}), c -> c = codes[{at} - 1]))"
+    change = lambda n: f"array({changes})[{n}]"
     return F.expr(f"""
-        aggregate(
-          sequence(1, char_length({run})),
-          struct(array_repeat(0, {len(alphabet)}) AS counts, 0D AS best),
-          (state, i) -> transform(
-            array(transform(state.counts, (n, k) -> n
-              + int(k + 1 = locate(substring({run}, i, 1), '{alphabet}'))
-              - int(i > {window} AND k + 1 = locate(substring({run}, i - {window}, 1), '{alphabet}')))),
-            counts -> struct(counts, IF(i < {window}, 0D, greatest(state.best, aggregate(
-              counts, 0D, (h, n) -> h - IF(n = 0, 0D, n / {window}D * log2(n / {window}D))))) AS best)
-          )[0],
-          state -> state.best
-        )""")
+        transform(array(concat(array_repeat(0, {window - 1}), transform(split({run}, ''), c -> ascii(c)))), codes ->
+          aggregate(
+            sequence({window}, char_length({run}) + {window - 1}),
+            struct(0D AS total, 0D AS best),
+            (state, i) -> transform(
+              array(state.total + {change(others("i", f"i - {window - 1}"))}),
+              total -> struct(
+                total - IF(i < {2 * window - 1}, 0D, {change(others(f"(i - {window - 1})", f"i - {window - 2}"))}) AS total,
+                IF(i < {2 * window - 1}, 0D, greatest(state.best, {math.log2(window)}D - total / {window})) AS best)
+            )[0],
+            state -> state.best
+          ))[0]""")
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id and spans, an array of (start, rank, kind, end) by start and then kind."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     formats = [matches(text, rank, pattern, group) for rank, (_, pattern, group, _) in enumerate(FORMATS)]
-    candidates = [matches(text, ENTROPY + i, pattern, 0) for i, (pattern, _, _) in enumerate(CLASSES)]
+    candidates = [matches(text, ENTROPY + i, pattern, 0) for i, (pattern, _) in enumerate(CLASSES)]
     rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.concat(*formats, *candidates).alias("m"))
     rows = materialize(rows, "secret-matches")
 
@@ -101,8 +108,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     long_enough = [(F.col("rank") == rank) & (F.col("value") >= least) for rank, (_, _, _, least) in enumerate(FORMATS)]
     allowed = [F.col("found").rlike(pattern) for pattern in ALLOWED]
     random = [
-        F.when(F.col("rank") == ENTROPY + i, highest_entropy("found", alphabet) >= bits).otherwise(False)
-        for i, (_, alphabet, bits) in enumerate(CLASSES)
+        F.when(F.col("rank") == ENTROPY + i, highest_entropy("found") >= bits).otherwise(False)
+        for i, (_, bits) in enumerate(CLASSES)
     ]
     is_known = reduce(or_, long_enough)
     found = found.filter(is_known | ((F.col("rank") >= ENTROPY) & ~reduce(or_, allowed) & reduce(or_, random)))

@@ -187,7 +187,7 @@ def test_window_entropy(spark):
     run = "aabbccddeeff00112233445566778899"
     def entropy(s):
         return -sum(n / len(s) * math.log2(n / len(s)) for n in collections.Counter(s).values())
-    found = spark.createDataFrame([(run,)], "r string").select(secrets.highest_entropy("r", "0123456789abcdef").alias("h")).first().h
+    found = spark.createDataFrame([(run,)], "r string").select(secrets.highest_entropy("r").alias("h")).first().h
     assert math.isclose(found, max(entropy(run[i : i + 20]) for i in range(len(run) - 19)))
 
 
