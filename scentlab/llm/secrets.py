@@ -51,6 +51,7 @@ ALLOWED = (
     r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
 )
 
+MATCHES = "array<struct<rank:int,gap:int,found:string,value:int>>"
 ENTROPY = len(FORMATS)  # rank of entropy spans, after those of the formats
 
 
@@ -63,7 +64,7 @@ def matches(text: Column, rank: int, pattern: str, group: int) -> Column:
         F.slice(F.arrays_zip(gaps.alias("gap"), found.alias("found"), values.alias("value")), F.lit(1), F.size(found)),
         lambda x: F.struct(F.lit(rank).alias("rank"), x["gap"].alias("gap"), x["found"].alias("found"), x["value"].alias("value")),
     )
-    return F.when(text.rlike(pattern), rows).otherwise(F.array().cast("array<struct<rank:int,gap:int,found:string,value:int>>"))
+    return F.when(text.rlike(pattern), rows).otherwise(F.array().cast(MATCHES))
 
 
 def highest_entropy(run: str, window: int = WINDOW) -> Column:
@@ -97,7 +98,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col(text_column), F.lit(""))
     formats = [matches(text, rank, pattern, group) for rank, (_, pattern, group, _) in enumerate(FORMATS)]
     candidates = [matches(text, ENTROPY + i, pattern, 0) for i, (pattern, _) in enumerate(CLASSES)]
-    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.concat(*formats, *candidates).alias("m"))
+    # Few texts have a run that is long enough for any class; only those are searched for each.
+    random_runs = F.when(text.rlike(f"[0-9A-Za-z+/_-]{{{WINDOW}}}"), F.concat(*candidates)).otherwise(F.array().cast(MATCHES))
+    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.concat(*formats, random_runs).alias("m"))
     rows = materialize(rows, "secret-matches")
 
     found = rows.select("row", F.posexplode("m").alias("at", "m")).select("row", "at", "m.*")
