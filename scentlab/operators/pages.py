@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scentlab.functions.html import page_elements
 from scentlab.functions.text import is_blank, last_token
+from scentlab.operators import sections
 from scentlab.operators.listings import BASE_URL
 
 SECTION_MARK = "sok="
@@ -168,3 +169,34 @@ def carry_search_types(sections: DataFrame) -> DataFrame:
     return sections.withColumn("search_type", F.coalesce(carried, F.when(F.col("is_total"), F.lit("total")))).withColumn(
         "blank_heading_consulted", consulted & F.col("last_h2").isNotNull() & is_blank(F.col("last_h2"))
     )
+
+
+def page_format_drift(fetched: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """Per month of fetching and thing read from the pages: how many pages or items were checked, and in how many it was found.
+
+    Every page is parsed once where it is read and reduced to a few counts; copies of a fetch are dropped after that.
+    """
+    pages = page_elements(fetched.filter(F.col("html").isNotNull()).select("url", "fetched_at", "html"))
+    is_section = F.col("url").contains(SECTION_MARK)
+    found = lambda name, checked, hits: F.struct(F.lit(name).alias("field"), checked.cast("long").alias("checked"), hits.cast("long").alias("found"))
+    once = lambda name, hit: found(name, F.lit(1), F.coalesce(hit, F.lit(False)).cast("int"))
+    judges = F.concat(sections.total_judges(F.col("elements.domardiv")), sections.search_judges(F.col("elements.judge_p")))
+    items = F.transform(F.coalesce("elements.items", F.array().cast(pages.schema["elements"].dataType["items"].dataType)), lambda i: F.struct(*sections.item_fields(i)))
+    read = pages.select(
+        "url", "fetched_at",
+        F.when(is_section, F.array(once("heading", F.col("elements.last_h2").isNotNull()), once("list", F.col("elements.items").isNotNull()),
+                                   once("judges", F.exists(judges, lambda j: ~j.isin(sections.UNKNOWN_JUDGE, "")))))
+        .otherwise(F.array(once("buttons", F.size(subpages_of(F.col("elements.buttons"), base_url)) > 0))).alias("page"),
+        F.when(is_section, items).alias("items"),
+    )
+    filled = lambda c: F.size(F.filter("items", lambda i: F.coalesce(i[c].cast("string"), F.lit("")) != ""))
+    per_item = F.array(*[found(c, F.size("items"), filled(c)) for c in sections.RESULT_ROW_COLUMNS])
+    counts = read.select("url", "fetched_at", F.when(is_section, F.concat("page", per_item)).otherwise(F.col("page")).alias("counts"))
+    month = F.date_format(F.to_utc_timestamp("fetched_at", F.current_timezone()), "yyyy-MM").alias("month")
+    return (
+        counts.dropDuplicates(["url", "fetched_at"])
+        .select(month, F.explode("counts").alias("c"))
+        .groupBy("month", "c.field")
+        .agg(F.sum("c.checked").alias("checked"), F.sum("c.found").alias("found"))
+        .filter(F.col("checked") > 0)
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from scentlab.operators import archive, flatten, metadata
+from scentlab.operators import archive, cleaning, flatten, metadata
 from scentlab.schemas import PARTICIPANT, RESULT_SNAPSHOT
 from scentlab.session import remove_materialized, scratch_path
 from scentlab.sources import tables
@@ -65,7 +65,8 @@ def write_participants(participants: DataFrame, out_path: str, cluster: bool = T
         .partitionBy("batch_id")
         .parquet(out_path)
     )
-    return read_archive(participants.sparkSession, out_path, PARTICIPANT)
+    added = [f for f in participants.schema.fields if f.name not in PARTICIPANT.names]
+    return read_archive(participants.sparkSession, out_path, T.StructType([*PARTICIPANT.fields, *added]))
 
 
 def build_participants_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -85,6 +86,23 @@ def dedupe_participants(spark: SparkSession, data_dir: str, out_path: str | None
     return stored
 
 
+def clean_participants(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the participants with one spelling per name and place, a real date, and no repeated rows or loads."""
+    out = out_path or scratch_path(spark, "participants-cleaned")
+    kept = flatten.dedupe_participants(cleaning.with_day(cleaning.one_spelling(tables.participant_results(spark, data_dir))))
+    stored = write_participants(kept, out)
+    remove_materialized(kept)
+    return stored
+
+
+def backfill_metadata(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the results archive with blank metadata filled from the manifests; returns it without the results."""
+    out = out_path or scratch_path(spark, "results-backfilled")
+    repaired = metadata.backfill_metadata(tables.result_snapshots(spark, data_dir), tables.manifest_snapshots(spark, data_dir))
+    repaired.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
+    return read_archive(spark, out, repaired.schema).drop("resultat")
+
+
 def validate_participant_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine participant rows that break domain rules; returns the flagged rows with reasons."""
     out = out_path or scratch_path(spark, "participants-checked")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlab.functions.html import page_elements as parse_pages
+from scentlab.functions.text import arr_key
 from scentlab.operators import collect, listings, pages, sections
 from scentlab.operators.listings import BASE_URL, DEFAULT_LIST_TYPES, DEFAULT_YEARS
 from scentlab.session import checkpoint_root
@@ -77,6 +78,26 @@ def complete_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("comp_seq", "main_url", F.size("subpages").cast("int").alias("n_subpages"))
 
 
+def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing year: competitions listed, archived, ready to be archived, and still lacking pages."""
+    key = lambda url: arr_key(url).alias("key")
+    listed = all_links(spark, data_dir).select("year", key("url")).filter(F.col("key").isNotNull()).distinct()
+    archived = listings.archived_keys(tables.result_snapshots(spark, data_dir)).select(F.col("comp_key").alias("key"), F.lit(True).alias("archived"))
+    manifests, secs = _labelled_sections(spark, data_dir)
+    ready = collect.complete_competitions(manifests, secs).select("year", key("main_url")).distinct().withColumn("ready", F.lit(True))
+    is_archived, is_ready = F.col("archived").isNotNull(), F.col("ready").isNotNull()
+    return listed.join(archived, "key", "left").join(ready, ["year", "key"], "left").groupBy("year").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if(is_archived).alias("archived"),
+        F.count_if(~is_archived & is_ready).alias("ready"),
+        F.count_if(~is_archived & ~is_ready).alias("missing"),
+    )
+
+
+def page_format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_format_drift(tables.fetched_pages(spark, data_dir))
+
+
 def carry_search_type(spark: SparkSession, data_dir: str) -> DataFrame:
     _, secs = _labelled_sections(spark, data_dir)
     return secs.filter(F.col("comp_type") == "TEM").select("comp_seq", "section_idx", "url", "search_type")
