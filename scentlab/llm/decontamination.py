@@ -206,25 +206,34 @@ def remove_matches(docs: DataFrame, items: DataFrame, text_column: str = "text",
     """The documents with all matches cut out of their texts; a document of which no word is left goes.
 
     Documents without a match keep their text as it is, also a null or empty one. Cutting can bring the
-    ends of two passages together, so a text is searched again until nothing is found in it.
+    ends of two passages together, so texts are searched again, by all parts of the items, until nothing is found.
     """
-    fields = T.StructType([T.StructField(text_column, T.StringType()), T.StructField("_emptied", T.BooleanType())])
-    for number, automaton in enumerate(automata(items, **limits)):
-
-        def clean(texts: pa.Array, automaton: Broadcast = automaton) -> list[list]:
-            cleaned, emptied = [], []
-            for text in texts.to_pylist():
-                cut = False
-                while spans := automaton.value.matches(words(text))[0]:
-                    text, cut = without(text, spans), True
-                cleaned.append(text)
-                emptied.append(cut and not words(text))
-            return [cleaned, emptied]
-
-        columns = docs.columns
-        docs = add_columns(materialize(docs, "cleaned") if number else docs, text_column, clean, fields)
-        docs = docs.filter(~F.col("_emptied")).select(columns)
-    return docs
+    fields = T.StructType([T.StructField(text_column, T.StringType()), T.StructField("_emptied", T.BooleanType()), T.StructField("_cut", T.BooleanType())])
+    columns, again = docs.columns, True
+    while again:
+        docs, parts = docs.select(*columns, F.lit(False).alias("_changed")), 0
+        for automaton in automata(items, **limits):
+
+            def clean(texts: pa.Array, automaton: Broadcast = automaton) -> list[list]:
+                cleaned, emptied, was_cut = [], [], []
+                for text in texts.to_pylist():
+                    cut = False
+                    while spans := automaton.value.matches(words(text))[0]:
+                        text, cut = without(text, spans), True
+                    cleaned.append(text)
+                    emptied.append(cut and not words(text))
+                    was_cut.append(cut)
+                return [cleaned, emptied, was_cut]
+
+            found = add_columns(materialize(docs, "cleaned") if parts else docs, text_column, clean, fields)
+            docs = found.filter(~F.col("_emptied")).select(*columns, (F.col("_changed") | F.col("_cut")).alias("_changed"))
+            parts += 1
+        # A single part has already searched each text until it found nothing.
+        again = parts > 1
+        if again:
+            docs = materialize(docs, "cleaned")
+            again = not docs.filter("_changed").isEmpty()
+    return docs.select(columns)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

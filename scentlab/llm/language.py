@@ -141,14 +141,14 @@ def decode(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENAL
     The texts are decoded side by side, one word of each per step, longest texts first.
     """
     n_words, n_langs = scores.shape
-    labels = np.zeros(n_words, np.uint8)
+    labels = np.zeros(n_words, np.uint16)
     if not n_words:
         return labels
     order = np.argsort(-counts, kind="stable")
     first = (np.cumsum(counts) - counts)[order]
     lengths = counts[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # texts longer than t
-    best_before = np.zeros(n_words, np.uint8)
+    best_before = np.zeros(n_words, np.uint16)
     stays = np.zeros((n_words, n_langs), bool)
     value = np.zeros((n_langs, len(counts)), np.float32)
     for t, a in enumerate(active.tolist()):
@@ -161,7 +161,7 @@ def decode(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENAL
             np.maximum(now, floor, out=now)
             now -= best
         now += scores[at].T
-    state = value.argmax(axis=0).astype(np.uint8)
+    state = value.argmax(axis=0).astype(np.uint16)
     for t in range(len(active) - 1, -1, -1):
         a = active[t]
         at, now = first[:a] + t, state[:a]

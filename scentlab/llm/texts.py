@@ -47,9 +47,15 @@ def hash_fold(id_column: str, folds: int) -> Column:
 
 
 def smallest_by_hash(df: DataFrame, group: str, id_column: str, per_group: int) -> DataFrame:
-    """At most ``per_group`` rows of each group, those whose ids hash lowest; the same rows on every run."""
+    """At most ``per_group`` rows of each group, those whose ids hash lowest; the same rows on every run.
+
+    Only ids below a hash limit, about four times as many as are wanted, are ranked, however large a group is.
+    """
+    sizes = df.groupBy(F.col(group).alias("_group")).agg(F.approx_count_distinct(id_column).alias("_ids"))
+    place = F.xxhash64(id_column) / float(1 << 64) + 0.5  # 0 to 1
+    near = df.join(sizes, df[group].eqNullSafe(sizes["_group"])).filter(place <= 4.0 * per_group / F.greatest("_ids", F.lit(1)))
     order = Window.partitionBy(group).orderBy(F.xxhash64(id_column), F.col(id_column))
-    return df.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_group).drop("_rank")
+    return near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_group).drop("_rank", "_group", "_ids")
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
