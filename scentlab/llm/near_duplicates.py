@@ -1,10 +1,14 @@
 """Near duplicates: an LSH forest over MinHash signatures proposes, exact Jaccard similarity decides.
 
 Texts are compared by their sets of runs of five words. Texts with equal sets are settled first and go on as
-one. Each tree of the forest orders the signatures by its own hash functions, so similar texts share long
-prefixes. The matched prefix is shortened until a pair at the similarity limit is found with the target
-recall. Texts that share prefixes form clusters; inside a cluster all pairs are compared exactly, in blocks
-of bounded size, and only counts and the links that hold a class together leave a task.
+one. Each tree of the forest is a prefix trie of signatures made with its own hash functions. A signature's
+values are packed into one integer, so that the trie in order is the sorted column of integers, and similar
+texts stand near each other in some tree.
+
+Matches start at full depth. Prefixes are then shortened a level at a time, each time in the tree where that
+adds the fewest pairs for the recall it brings, until a pair at the similarity limit is found with the target
+recall. Texts are dealt into blocks of bounded size by the largest trie node they are in. Only blocks that have
+a node in common are compared, exactly, and only counts and the links that hold a class together leave a task.
 
 Words are lower-cased runs of ASCII letters and digits and of non-ASCII characters. A text of fewer than five
 words is one run of all its words. A null text, or one without words, is like no other. Repeated rows are
@@ -13,6 +17,7 @@ copies of each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,22 +32,44 @@ from scentlab.session import materialize
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-# At the target recall these trees match prefixes of seven values. Shorter ones would also join texts that share
-# little, and the more texts there are, the longer the chains of such matches.
-TREES, DEPTH = 30, 8
+# So many trees reach the target recall with prefixes of about seven values. Fewer would need shorter prefixes, which
+# also match texts that share little. A value takes eight bits, a whole signature 64.
+TREES, DEPTH, VALUE_BITS = 30, 8, 8
 RECALL = 0.999
-# Word runs of the texts that one block holds, about; a task compares two blocks at a time.
+# Word runs of the texts that one block holds, about; two blocks are compared at a time.
 BLOCK_RUNS = 400_000
 
 _TABLE = np.frombuffer(WORD_TABLE, np.uint8)
 _IS_WORD = _TABLE != ord(" ")
 
 
-def matched_depth(similarity: float, trees: int, depth: int, recall: float) -> int:
-    """The longest prefix at which a pair of the given similarity matches in some tree with the target recall."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
+def reached_recall(similarity: float, depths: list[int]) -> float:
+    """The chance that a pair of the given similarity shares a prefix in some tree, matched at these depths."""
+    return 1 - math.prod(1 - similarity**depth for depth in depths)
+
+
+def shortest_depth(similarity: float, trees: int, depth: int, recall: float) -> int:
+    """A level above the longest prefix that, matched in all trees alike, reaches the recall."""
+    while depth > 1 and reached_recall(similarity, [depth] * trees) < recall:
         depth -= 1
-    return depth
+    return max(depth - 1, 1)
+
+
+def shortened(pairs: dict[tuple[int, int], int], similarity: float, trees: int, depth: int, shortest: int, recall: float) -> list[int]:
+    """The depth at which each tree is matched, given the number of ``pairs`` that share a prefix, by tree and depth."""
+    depths = [depth] * trees
+
+    def price(tree: int) -> float:
+        now = depths[tree]
+        added = pairs.get((tree, now - 1), 0) - pairs.get((tree, now), 0)
+        return (added + 1) / math.log((1 - similarity**now) / (1 - similarity ** (now - 1) + 1e-12))
+
+    while reached_recall(similarity, depths) < recall:
+        open_trees = [tree for tree in range(trees) if depths[tree] > shortest]
+        if not open_trees:
+            break
+        depths[min(open_trees, key=price)] -= 1
+    return depths
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -81,26 +108,26 @@ def word_runs(texts: pa.Array) -> list[np.ndarray]:
 
 
 SIGNATURE = T.StructType([
-    T.StructField("runs_hash", T.LongType()), T.StructField("n_runs", T.LongType()), T.StructField("prefixes", T.ArrayType(T.LongType())),
+    T.StructField("runs_hash", T.LongType()), T.StructField("n_runs", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType())),
 ])
 
 
 def signatures(texts: pa.Array, trees: int, depth: int) -> list:
-    """For every text a hash of its set of runs, their number, and its prefix of ``depth`` MinHash values in each tree."""
+    """For every text a hash of its set of runs, their number, and its ``depth`` MinHash values in each tree, packed."""
     runs = word_runs(texts)
     filled = [n for n, r in enumerate(runs) if len(r)]
     whole = np.zeros(len(runs), np.int64)
-    prefixes = np.zeros((len(filled), trees), np.uint64)
+    keys = np.zeros((len(filled), trees), np.uint64)
     if filled:
         together = np.concatenate([runs[n] for n in filled])
         begin = np.cumsum([0] + [len(runs[n]) for n in filled[:-1]])
         whole[filled] = _mixed(np.add.reduceat(_mixed(together), begin)).view(np.int64)
-        factors, weights = _odd_numbers(trees * depth, 2).reshape(trees, depth), _odd_numbers(depth, 3)
+        factors = _odd_numbers(trees * depth, 2).reshape(trees, depth)
         for tree in range(trees):
             for level in range(depth):
                 least = np.minimum.reduceat((together * factors[tree, level]) >> np.uint64(32), begin)
-                prefixes[:, tree] += _mixed(least + np.uint64(level)) * weights[level]
-    by_row = dict(zip(filled, prefixes.view(np.int64).tolist()))
+                keys[:, tree] = keys[:, tree] << np.uint64(VALUE_BITS) | _mixed(least) >> np.uint64(64 - VALUE_BITS)
+    by_row = dict(zip(filled, keys.view(np.int64).tolist()))
     empty = np.array([len(r) == 0 for r in runs])
     return [pa.array(whole, mask=empty), [len(r) for r in runs], [by_row.get(n, []) for n in range(len(runs))]]
 
@@ -153,14 +180,54 @@ def compare_blocks(ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
             return links, np.sort(ids)[root]
 
 
-def compare_clusters(rows: DataFrame, similarity: float) -> DataFrame:
-    """(runs_hash, links, root) of rows (cluster, low, high, block, runs_hash, copies, runs), each pair of blocks in one task."""
+def neighbours(keys: DataFrame, shortest: int) -> DataFrame:
+    """The rows (tree, key, runs_hash) that share a prefix of the ``shortest`` depth or longer with another row.
+
+    The tries are sorted over all tasks, so a prefix that very many texts share is split. A row at either end of a
+    task's range stays as well, for its neighbour may be in the next one.
+    """
+    shift = VALUE_BITS * (DEPTH - shortest)
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_stays = None, True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+            tree, prefix = rows.column("tree").to_numpy(), rows.column("key").to_numpy() >> shift
+            same = (tree[1:] == tree[:-1]) & (prefix[1:] == prefix[:-1])
+            stays = np.append(last_stays, same)
+            last, last_stays = rows.slice(rows.num_rows - 1), bool(stays[-1])
+            stays[:-1] |= same
+            yield rows.slice(0, rows.num_rows - 1).filter(pa.array(stays[:-1]))
+        if last is not None:
+            yield last
+
+    return keys.repartitionByRange("tree", "key", "runs_hash").sortWithinPartitions("tree", "key").mapInArrow(matched, keys.schema)
+
+
+def forest_nodes(keys: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """(runs_hash, node, n) for every text and every prefix that it shares with others, n texts in all."""
+    shortest = shortest_depth(similarity, TREES, DEPTH, recall)
+    near = materialize(neighbours(keys, shortest), "matched-prefixes")
+    prefix = F.call_function("shiftright", "key", (VALUE_BITS * (DEPTH - F.col("depth"))).cast("int"))
+    levels = near.withColumn("depth", F.explode(F.array(*[F.lit(d) for d in range(shortest, DEPTH + 1)])))
+    sizes = levels.groupBy("tree", "depth", prefix.alias("prefix")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.groupBy("tree", "depth").agg(F.sum(F.expr("n * (n - 1) / 2")).alias("pairs"))  # a row per tree and depth
+    depths = shortened({(r.tree, r.depth): r.pairs for r in pairs.collect()}, similarity, TREES, DEPTH, shortest, recall)
+    placed = near.withColumn("depth", F.get(F.array(*[F.lit(d) for d in depths]), F.col("tree")))
+    placed = placed.select("runs_hash", F.xxhash64("tree", prefix).alias("node"))
+    return placed.join(placed.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "node")
+
+
+def compare_all(rows: DataFrame, similarity: float) -> DataFrame:
+    """(runs_hash, links, root) of rows (low, high, block, runs_hash, copies, runs), each pair of blocks in one task."""
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         waiting: list[pa.RecordBatch] = []
         last = None
         for batch in batches:
-            keys = np.stack([batch.column(n).to_numpy() for n in ("cluster", "low", "high")], axis=1)
+            keys = np.stack([batch.column(n).to_numpy() for n in ("low", "high")], axis=1)
             turns = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
             for a, b in zip(turns, turns[1:]):
                 if a == b:
@@ -181,7 +248,7 @@ def compare_clusters(rows: DataFrame, similarity: float) -> DataFrame:
             links, root = compare_blocks(ids, copies, sets, block == low, low == high, similarity)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links.astype(np.int64)), pa.array(root)], names=["runs_hash", "links", "root"])
 
-    placed = rows.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+    placed = rows.repartition("low", "high").sortWithinPartitions("low", "high")
     return placed.mapInArrow(compare, "runs_hash long, links long, root long")
 
 
@@ -189,36 +256,38 @@ def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
     """One row per input row: id, class_id (smallest id of its class), n_links (other rows at least that similar)."""
-    depth = matched_depth(similarity, TREES, DEPTH, recall)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    signed = add_columns(texts, "text", lambda t: signatures(t, TREES, depth), SIGNATURE).drop("text")
+    signed = add_columns(texts, "text", lambda t: signatures(t, TREES, DEPTH), SIGNATURE).drop("text")
     signed = materialize(signed, "signatures")
 
     # Texts with equal sets of runs go on as one.
     distinct = signed.filter("n_runs > 0").groupBy("runs_hash").agg(
         F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.max("n_runs").alias("n_runs"),
-        F.min(F.struct("id", "text_hash")).alias("sample"), F.first("prefixes").alias("prefixes"),
+        F.min(F.struct("id", "text_hash")).alias("sample"), F.first("keys").alias("keys"),
     )
     distinct = materialize(distinct, "distinct-texts")
-    prefixes = distinct.select("runs_hash", F.posexplode("prefixes").alias("tree", "prefix"))
-    shared = prefixes.groupBy("tree", "prefix").agg(F.min("runs_hash").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    clusters = connected_components(prefixes.join(shared, ["tree", "prefix"]).select("runs_hash", "first").distinct(), "runs_hash", "first")
-    members = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
-
-    # Texts are dealt over as many blocks as their cluster's runs fill; the constant bounds the number of texts as well.
-    members = members.select(F.col("node").alias("runs_hash"), F.col("component").alias("cluster")).join(distinct.drop("prefixes"), "runs_hash")
-    members = materialize(members, "clusters")
-    last = F.floor(F.sum(F.col("n_runs") + BLOCK_RUNS // 2000) / BLOCK_RUNS).alias("last")
-    blocks = materialize(members.groupBy("cluster").agg(last), "blocks")
-    members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("runs_hash"), F.col("last") + 1))
+    nodes = materialize(forest_nodes(distinct.select(F.posexplode("keys").alias("tree", "key"), "runs_hash"), similarity, recall), "nodes")
+
+    # A text's home is the largest node it is in. Homes are dealt over as many blocks as their texts' runs fill;
+    # the constant bounds the number of texts as well.
+    homes = nodes.groupBy("runs_hash").agg(F.max(F.struct("n", "node"))["node"].alias("home"))
+    homes = materialize(homes.join(distinct.drop("keys"), "runs_hash"), "homes")
+    n_blocks = F.floor(F.sum(F.col("n_runs") + BLOCK_RUNS // 2000) / BLOCK_RUNS) + 1
+    block = F.xxhash64("home", F.pmod(F.xxhash64("runs_hash"), "n_blocks")).alias("block")
+    members = homes.join(homes.groupBy("home").agg(n_blocks.alias("n_blocks")), "home").select("runs_hash", "copies", "sample", block)
+    members = materialize(members, "blocks")
+
+    # Blocks meet where a node has texts in both.
+    present = materialize(nodes.join(members, "runs_hash").select("node", "block").distinct(), "blocks-of-nodes")
+    met = present.withColumnRenamed("block", "low").join(present.withColumnRenamed("block", "high"), "node").filter("low <= high")
+    met = met.select("low", "high").distinct()
+    meetings = met.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
 
     same_row = texts["id"].eqNullSafe(members["sample.id"]) & (texts["text_hash"] == members["sample.text_hash"])
-    found = texts.join(members, same_row).select("text", "cluster", "runs_hash", "copies", "block", "last")
+    found = texts.join(members, same_row).select("text", "runs_hash", "copies", "block")
     runs = T.StructType([T.StructField("runs", T.BinaryType())])
     found = add_columns(found, "text", lambda t: [[r.tobytes() for r in word_runs(t)]], runs).drop("text")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other")
-    found = found.select("*", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    compared = materialize(compare_clusters(found.drop("other", "last"), similarity), "compared")
+    compared = materialize(compare_all(found.join(meetings, "block"), similarity), "compared")
 
     links = compared.groupBy("runs_hash").agg(F.sum("links").alias("links"))
     hanging = compared.filter("runs_hash != root").select("runs_hash", "root").distinct()

@@ -87,9 +87,31 @@ def test_near_duplicates(docs, nothing, texts, monkeypatch):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
-def test_prefix_depth_follows_the_target_recall():
-    assert near_duplicates.matched_depth(0.8, 16, 8, 0.999) == 4
-    assert near_duplicates.matched_depth(0.8, 16, 8, 0.9) == 8
+def test_prefixes_are_shortened_where_it_is_cheap_until_the_target_recall():
+    shortest = near_duplicates.shortest_depth(0.8, 30, 8, 0.999)
+    assert shortest == 6
+    crowded = {(tree, depth): 10 ** (9 - depth) if tree < 10 else 0 for tree in range(30) for depth in range(6, 9)}
+    depths = near_duplicates.shortened(crowded, 0.8, 30, 8, shortest, 0.999)
+    assert near_duplicates.reached_recall(0.8, depths) >= 0.999
+    assert depths[:10] == [8] * 10 and min(depths) == 6
+    assert near_duplicates.shortened(crowded, 0.8, 30, 8, shortest, 0.9) == [8] * 30  # reached at full depth
+
+
+def test_near_duplicates_in_chains_and_many_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for group in range(12):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        for _ in range(15):  # each a little further from the first
+            texts.append(" ".join(text))
+            text[rng.randrange(120)] = f"w{rng.randrange(10**6)}"
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    expected = brute_classes(texts)
+    for block_runs in (400_000, 1_000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", block_runs)
+        found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicates(rows).collect()}
+        assert {n: c for n, (c, _) in found.items()} == {n: c for n, (c, _) in expected.items()}
+        assert sum(n for _, n in found.values()) >= 0.99 * sum(n for _, n in expected.values())
 
 
 def test_contamination_and_its_removal(spark, docs, nothing, texts):
