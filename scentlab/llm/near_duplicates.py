@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,8 @@ TREES, DEPTH, VALUE_BITS = 30, 8, 8
 RECALL = 0.999
 # Word runs of the texts that one block holds, about; two blocks are compared at a time.
 BLOCK_RUNS = 400_000
+# A filter of 2**18 words, 4 MB, tells the texts to compare from the others.
+FILTER_BITS = 18
 
 _TABLE = np.frombuffer(WORD_TABLE, np.uint8)
 _IS_WORD = _TABLE != ord(" ")
@@ -252,6 +254,23 @@ def compare_all(rows: DataFrame, similarity: float) -> DataFrame:
     return placed.mapInArrow(compare, "runs_hash long, links long, root long")
 
 
+def likely_in(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key``, a 64-bit hash, is in ``keys`` (column _key), and a few others; no row is shuffled.
+
+    The keys are kept as bits in 2**FILTER_BITS words at most, so what is broadcast doesn't grow beyond that.
+    """
+    def word(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 64 - FILTER_BITS)
+
+    def bit(hashed: Column) -> Column:
+        return hashed.bitwiseAND(F.lit(63)).cast("int")
+
+    kept = F.col("_key")
+    bits = keys.groupBy(word(kept).alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(kept))).alias("_bits"))
+    found = rows.join(F.broadcast(bits), word(key) == F.col("_word"))
+    return found.filter(F.getbit("_bits", bit(key)) == 1).select(*[rows[c] for c in rows.columns])
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
@@ -268,9 +287,11 @@ def near_duplicates(
     distinct = materialize(distinct, "distinct-texts")
     nodes = materialize(forest_nodes(distinct.select(F.posexplode("keys").alias("tree", "key"), "runs_hash"), similarity, recall), "nodes")
 
-    # A text's home is the largest node it is in. Homes are dealt over as many blocks as their texts' runs fill;
-    # the constant bounds the number of texts as well.
-    homes = nodes.groupBy("runs_hash").agg(F.max(F.struct("n", "node"))["node"].alias("home"))
+    # A text's home is the largest node that it, or a text it shares a node with, is in. Homes are dealt over as many
+    # blocks as their texts' runs fill; the constant bounds the number of texts as well.
+    largest = nodes.groupBy("runs_hash").agg(F.max(F.struct("n", "node")).alias("home"))
+    of_node = nodes.join(largest, "runs_hash").groupBy("node").agg(F.max("home").alias("home"))
+    homes = nodes.select("runs_hash", "node").join(of_node, "node").groupBy("runs_hash").agg(F.max("home")["node"].alias("home"))
     homes = materialize(homes.join(distinct.drop("keys"), "runs_hash"), "homes")
     n_blocks = F.floor(F.sum(F.col("n_runs") + BLOCK_RUNS // 2000) / BLOCK_RUNS) + 1
     block = F.xxhash64("home", F.pmod(F.xxhash64("runs_hash"), "n_blocks")).alias("block")
@@ -280,14 +301,15 @@ def near_duplicates(
     # Blocks meet where a node has texts in both.
     present = materialize(nodes.join(members, "runs_hash").select("node", "block").distinct(), "blocks-of-nodes")
     met = present.withColumnRenamed("block", "low").join(present.withColumnRenamed("block", "high"), "node").filter("low <= high")
-    met = met.select("low", "high").distinct()
-    meetings = met.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    met = met.select("low", "high").distinct().withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    members = materialize(members.join(met.groupBy("block").agg(F.collect_list(F.struct("low", "high")).alias("met")), "block"), "meetings")
 
     same_row = texts["id"].eqNullSafe(members["sample.id"]) & (texts["text_hash"] == members["sample.text_hash"])
-    found = texts.join(members, same_row).select("text", "runs_hash", "copies", "block")
+    wanted = likely_in(texts, F.xxhash64("id", "text_hash"), members.select(F.xxhash64("sample.id", "sample.text_hash").alias("_key")))
+    found = wanted.join(members, same_row).select("text", "runs_hash", "copies", "block", "met")
     runs = T.StructType([T.StructField("runs", T.BinaryType())])
     found = add_columns(found, "text", lambda t: [[r.tobytes() for r in word_runs(t)]], runs).drop("text")
-    compared = materialize(compare_all(found.join(meetings, "block"), similarity), "compared")
+    compared = materialize(compare_all(found.select("runs_hash", "copies", "block", "runs", F.inline("met")), similarity), "compared")
 
     links = compared.groupBy("runs_hash").agg(F.sum("links").alias("links"))
     hanging = compared.filter("runs_hash != root").select("runs_hash", "root").distinct()
