@@ -7,6 +7,8 @@ read). Missing text becomes ``''``; missing numbers stay NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,15 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("comp_seq", F.monotonically_increasing_id())
 
 
-def flatten_participants(snapshots: DataFrame, time_as_seconds: bool = False) -> DataFrame:
+def flatten_participants(snapshots: DataFrame, time_as_seconds: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``resultat[].tabell[]`` (empty or NULL arrays give no rows).
 
-    With ``time_as_seconds`` the raw time string is replaced by ``time_s``.
+    With ``time_as_seconds`` the raw time string is replaced by ``time_s``. Columns of the
+    competition named in ``keep`` are repeated on each of its rows.
     """
     numbered = snapshots if "comp_seq" in snapshots.columns else number_snapshots(snapshots)
     sections = numbered.select(
-        "batch_id", "comp_seq", *[F.col(src) for src, _ in META_COLUMNS],
+        "batch_id", "comp_seq", *keep, *[F.col(src) for src, _ in META_COLUMNS],
         F.posexplode("resultat").alias("section_idx", "sec"),
     )
     rows = sections.select(
@@ -64,12 +67,13 @@ def flatten_participants(snapshots: DataFrame, time_as_seconds: bool = False) ->
         *[empty_if_null(F.col(f"r.{c}")).alias(c) for c in TEXT_FIELDS],
         *[F.col(f"r.{c}").alias(c) for c in NUMBER_FIELDS],
         time_col,
+        *keep,
     )
 
 
-def participants_from_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The flat participants table (time in seconds), columns in table order."""
-    return flatten_participants(snapshots, time_as_seconds=True).select(*PARTICIPANT_COLUMNS)
+def participants_from_snapshots(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The flat participants table (time in seconds), columns in table order, then those named in ``keep``."""
+    return flatten_participants(snapshots, time_as_seconds=True, keep=keep).select(*PARTICIPANT_COLUMNS, *keep)
 
 
 def time_strings(snapshots: DataFrame) -> DataFrame:
