@@ -1,5 +1,7 @@
 """The dashboard's shared aggregate gives what each chart gives on its own."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +52,33 @@ def test_one_dog(spark, data_root):
     assert [r.row for r in found if r.report == "dog_searches"] == ['{"searches":%d}' % len(rows)]
     assert sum(r.report == "dog_points_by_search" for r in found) == len({r.search_type for r in rows})
     assert sum(r.report == "recent_searches" for r in found) == min(10, len(rows))
+
+
+def test_profile_of_the_archive(spark, data_root, tmp_dir):
+    """The profile's figures against a plain reading of the nested archive."""
+    folder = f"{data_root}/sf0.001"
+    archive = tables.result_snapshots(spark, folder).collect()
+    rows = [(c, s.sok or "", r) for c in archive for s in c.resultat or [] for r in s.tabell or []]
+    dog = min(r.dog_full_name for _, _, r in rows if r.dog_full_name)
+    found = {}
+    for r in composite.notebook_profile(spark, folder, dog, f"{tmp_dir}/profile").collect():
+        found.setdefault(r.report, []).append(json.loads(r.row))
+
+    assert found["dataset"] == [{"competitions": len(archive), "fact_rows": len(rows)}]
+    first = min(archive, key=lambda c: (c.batch_id, c.url is None, c.url or ""))
+    assert found["preview_first_competition"][0]["url"] == first.url
+    assert found["preview_first_competition"][0]["n_sections"] == len(first.resultat)
+    assert len(found["preview_rows"]) == 5
+    assert found["cardinalities"] == [{
+        "dogs": len({r.dog_full_name or "" for _, _, r in rows}), "handlers": len({r.handler or "" for _, _, r in rows}),
+        "locations": len({c.plats or "" for c, _, _ in rows}), "organizers": len({c.arrangor or "" for c, _, _ in rows}),
+    }]
+    domains = {"search_type": {sok for _, sok, _ in rows}, "comp_type": {c.typ or "" for c, _, _ in rows}, "comp_class": {c.klass or "" for c, _, _ in rows}}
+    assert sorted((d["facet"], d["position"], d["value"]) for d in found["category_domains"]) == sorted(
+        (facet, n, value) for facet, values in domains.items() for n, value in enumerate(sorted(values))
+    )
+    for line in found["dog_search_report"]:
+        points = [r.points for _, sok, r in rows if r.dog_full_name == dog and sok == line["search_type"]]
+        scored = [p for p in points if p is not None]
+        assert line["n"] == len(points) and line.get("avg_points") == (pytest.approx(sum(scored) / len(scored)) if scored else None)
+    assert len(found["dog_search_report"]) == 3
