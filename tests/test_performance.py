@@ -142,3 +142,27 @@ def test_only_blank_fields_are_filled(spark):
         ("b1", url + "7&sok=0", "2025-01-15", "Lund", " ", "NW1", "Club A", "Club B", 4), ("b1", url + "8", *[""] * 6, 0),
         ("b1", None, *[""] * 6, 0), ("b2", url + "7", *["x"] * 6, 0),
     ], key=repr)
+
+
+def participant(batch, points=None, faults=None, handler="Anna Ek", row=0):
+    """A made-up total row of competition 1 in a batch."""
+    return (batch, 1, 0, row, "NW1", "2024-05-01", "Lund", "TEM", "Klubben", "Klubben", "total", "Bo Alm", handler, "Rex", "Rex av Ek", "Tax", 1, 1, points, faults, 9.5)
+
+
+def test_a_value_in_another_column_makes_another_competition(spark):
+    rows = [participant("a", faults=5), participant("b", points=5), participant("c", points=5), participant("c", points=5)]
+    kept = flatten.dedupe_participants(spark.createDataFrame(rows, schemas.PARTICIPANT))
+    assert sorted(r.batch_id for r in kept.collect()) == ["a", "b"]
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    kept = flatten.dedupe_participants(spark.createDataFrame([participant("a"), participant("a"), participant("a", row=1)], schemas.PARTICIPANT))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(") == 1 and "hashpartitioning(" not in plan
+    assert sorted(r.row_idx for r in kept.collect()) == [0, 1]
+
+
+def test_repeats_are_told_apart_by_columns_that_are_not_asked_for(spark):
+    rows = [participant("a"), participant("a"), participant("a", handler="Bo Ek")]
+    kept = flatten.dedupe_participants(spark.createDataFrame(rows, schemas.PARTICIPANT), ["batch_id", "points"])
+    assert [tuple(r) for r in kept.collect()] == [("a", None)] * 2
