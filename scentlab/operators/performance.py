@@ -10,6 +10,8 @@ from scentlab.operators.flatten import CLASSES
 from scentlab.operators.rating import COMP, competition_date
 
 SEARCH = [*COMP, "section_idx"]
+# What ``learning_curve`` reads.
+CURVE_COLUMNS = [*COMP, "search_type", "comp_class", "dog_full_name", "comp_date", "points"]
 
 
 def learning_curve(participants: DataFrame) -> DataFrame:
