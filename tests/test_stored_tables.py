@@ -1,6 +1,7 @@
 """Stored tables: empty input, column types, reruns, and files that are cut off. All names are made up."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ def test_clean_rows_give_no_defects(spark, data_root, tmp_dir):
     assert flatten.split_by_reasons(clean, f"{tmp_dir}/clean").filter("status = 'quarantine'").count() == 0
 
 
+def test_each_status_is_written_by_itself(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, []), (2, ["blank_dog"]), (3, [])], "id int, reasons array<string>")
+    for kept, flagged in ((rows, [2]), (rows.filter("id = 1"), [])):
+        stored = flatten.split_by_reasons(kept, f"{tmp_dir}/checked")
+        assert [r.id for r in stored.filter("status = 'quarantine'").collect()] == flagged
+        assert stored.filter("status = 'clean'").count() == kept.count() - len(flagged)
+        assert {f for f in os.listdir(f"{tmp_dir}/checked") if "=" in f} == {"status=clean", "status=quarantine"}
+
+
 def test_competitions_are_archived_once_over_several_runs(spark, data_root, tmp_dir):
     run = lambda batch: ingest.ingest_new_competitions(spark, f"{data_root}/sf0.001", batch, f"{tmp_dir}/results", f"{tmp_dir}/manifests").first()
     first = run("20260101_000000")
