@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentlab.functions.text import is_blank, normal_name
-from scentlab.operators.flatten import CLASSES
+from scentlab.operators.flatten import CLASSES, without_repeats
 from scentlab.operators.rating import COMP, competition_date
 
 SEARCH = [*COMP, "section_idx"]
@@ -41,12 +41,13 @@ def total_score_check(participants: DataFrame) -> DataFrame:
     with a value. Repeated rows count once.
     """
     is_total = F.col("search_type") == "total"
-    rows = participants.distinct().withColumn("norm_name", normal_name("dog_full_name"))
-    sections = rows.filter(~is_total).select(*SEARCH).distinct().groupBy(*COMP).agg(F.count("section_idx").alias("sections"))
+    named = participants.withColumn("norm_name", normal_name("dog_full_name"))
+    dog = [*COMP, "norm_name"]
+    rows = without_repeats(named.filter(F.col("norm_name") != ""), [*dog, "search_type", "points", "faults", "time_s"], by=dog)
+    sections = participants.filter(~is_total).select(*SEARCH).distinct().groupBy(*COMP).agg(F.count("section_idx").alias("sections"))
     signed = lambda c: F.sum(F.when(is_total, F.col(c)).otherwise(-F.col(c)))
     dogs = (
-        rows.filter(F.col("norm_name") != "")
-        .groupBy(*COMP, "norm_name")
+        rows.groupBy(*dog)
         .agg(
             F.count_if(is_total).alias("total_rows"),
             F.count_if(~is_total).alias("search_rows"),

@@ -166,3 +166,11 @@ def test_repeats_are_told_apart_by_columns_that_are_not_asked_for(spark):
     rows = [participant("a"), participant("a"), participant("a", handler="Bo Ek")]
     kept = flatten.dedupe_participants(spark.createDataFrame(rows, schemas.PARTICIPANT), ["batch_id", "points"])
     assert [tuple(r) for r in kept.collect()] == [("a", None)] * 2
+
+
+def test_score_check_shuffles_few_columns(spark):
+    rows = spark.createDataFrame([participant("a", points=5), participant("a", points=5)], schemas.PARTICIPANT)
+    checked = performance.total_score_check(rows)
+    shuffles = [line for line in checked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    assert len(shuffles) == 1 and "norm_name" in shuffles[0]
+    assert [r.total_rows for r in checked.collect()] == [1]
