@@ -10,16 +10,15 @@ emitted twice and nothing is missed.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scentlab import schemas
 from scentlab.functions.html import page_elements
 from scentlab.functions.text import arr_key
 from scentlab.operators import listings, sections
+from scentlab.operators.pages import SECTION_MARK, latest_page_fetches
 from scentlab.session import scratch_path
 from scentlab.sources import tables
 from scentlab.streaming import sinks
@@ -159,72 +158,36 @@ def stream_participant_totals(spark: SparkSession, data_dir: str, sink_root: str
 # --------------------------------------------------------------------------- page results
 
 
-ACCEPTED_PAGE = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("html", T.StringType()),
-])
-PAGE_STATE = T.StructType([T.StructField("fetched_at", T.TimestampType())])
-
-
-def _accept_newer_fn():
-    """The per-URL state function, built here so it is shipped to workers by value."""
-
-    def accept_newer(key, batches, state):
-        """Pass on the batch's latest successful fetch of a URL only if it is newer than any seen before."""
-        best = None
-        for pdf in batches:
-            if len(pdf):
-                top = pdf.loc[pdf["fetched_at"].idxmax()]
-                if best is None or top["fetched_at"] > best["fetched_at"]:
-                    best = top
-        if best is None:
-            return
-        if state.exists and state.get[0] >= best["fetched_at"]:
-            return
-        state.update((best["fetched_at"],))
-        yield pd.DataFrame({"url": [key[0]], "fetched_at": [best["fetched_at"]], "html": [best["html"]]})
-
-    return accept_newer
-
-
 def run_page_results(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
                      max_files: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> None:
     """Upsert result rows per section page as fetches arrive; a newer successful fetch replaces a page.
 
-    The latest accepted fetch time per URL is kept in the state store
-    (``applyInPandasWithState`` keyed by URL), so a micro-batch costs only its
-    own input: a fetch is accepted when it is newer than every earlier one of
-    its URL. Accepted pages are parsed in the sink and their rows and version
-    written as this epoch; readers take, per URL, the rows of its newest
-    version, so rows of a replaced page are retracted.
+    Of each micro-batch only the latest successful fetch per URL is parsed. Its rows and its version (the time of the
+    fetch) are written as this epoch; readers take, per URL, the rows of its newest version. So rows of a replaced
+    page are retracted, a fetch that arrives late changes nothing, and no state is kept between micro-batches.
     """
     stream = _source(spark, source, schemas.FETCHED_PAGE, max_files)
-    ok = stream.filter(F.col("html").isNotNull() & F.col("url").contains("sok=")).select("url", "fetched_at", "html")
-    accepted = ok.groupBy("url").applyInPandasWithState(
-        _accept_newer_fn(), ACCEPTED_PAGE, PAGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    ok = stream.filter(F.col("html").isNotNull() & F.col("url").contains(SECTION_MARK)).select("url", "fetched_at", "html")
     rows_root, versions_root = f"{sink_root}/rows", f"{sink_root}/versions"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        pages = batch.persist()
-        parsed = page_elements(pages)
-        sinks.write_epoch(sections.result_rows(parsed, ["url", "fetched_at"]).drop("fetched_at"), rows_root, epoch_id)
-        sinks.write_epoch(pages.select("url", "fetched_at"), versions_root, epoch_id)
-        pages.unpersist()
+        parsed = page_elements(latest_page_fetches(batch).select("url", "html"))
+        sinks.write_epoch(sections.result_rows(parsed, ["url"]), rows_root, epoch_id)
+        sinks.write_epoch(batch.groupBy("url").agg(F.max("fetched_at").alias("fetched_at")), versions_root, epoch_id)
         if sinks.due(epoch_id, compact_every):
             versions, rows = _page_state(spark, sink_root, before=epoch_id + 1)
             sinks.write_base(rows, rows_root, epoch_id)
             sinks.write_base(versions, versions_root, epoch_id)
 
-    _run(accepted.writeStream.outputMode("append").foreachBatch(upsert), checkpoint)
+    _run(ok.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def _page_state(spark: SparkSession, sink_root: str, before: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Latest version per URL and the rows of exactly those versions (both with ``epoch``)."""
-    versions = sinks.latest_per_key(
-        sinks.read_epochs(spark, f"{sink_root}/versions", PAGE_VERSION, before), ["url"]
-    )
+    log = sinks.read_epochs(spark, f"{sink_root}/versions", PAGE_VERSION, before)
+    # A fetch that comes again in a later epoch is no newer version.
+    newest = F.max(F.struct("fetched_at", (-F.col(sinks.EPOCH)).alias("order"), sinks.EPOCH))
+    versions = log.groupBy("url").agg(newest.alias("v")).select("url", "v.fetched_at", f"v.{sinks.EPOCH}")
     rows = sinks.read_epochs(spark, f"{sink_root}/rows", PAGE_ROW, before)
     current_rows = rows.join(versions.select("url", sinks.EPOCH), ["url", sinks.EPOCH], "left_semi")
     return versions, current_rows

@@ -1,7 +1,9 @@
 """Streaming jobs: the final result does not depend on micro-batching, and a restart repeats nothing."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -94,3 +96,18 @@ def test_page_results_keep_latest_successful_fetch(spark, data_root, tmp_dir):
     assert got == sorted(want, key=lambda r: tuple(r))
     assert sections.RESULT_ROW_COLUMNS == [f.name for f in jobs.PAGE_ROW.fields][2:]
     assert jobs.read_page_results(spark, sink).filter(F.col("url").isNull()).count() == 0
+
+
+def test_page_results_keep_no_state_and_ignore_late_older_fetches(spark, tmp_dir):
+    url = "https://results.example/?arr=1&sok=0"
+    day = lambda d: dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc)
+    page = lambda *places: "<ul>" + "".join(f"<li>Placering: {p}</li>" for p in places) + "</ul>"
+    arrivals = [[(2, page(1, 2)), (3, page(7)), (3, page(7))], [(1, page(4, 5, 6)), (4, None)], [(3, page(7))]]
+    os.makedirs(f"{tmp_dir}/src")
+    for n, fetches in enumerate(arrivals):
+        rows = [{"url": url, "fetched_at": day(d), "http_status": 200, "html": html} for d, html in fetches]
+        types = pa.schema([("url", pa.string()), ("fetched_at", pa.timestamp("us", "UTC")), ("http_status", pa.int32()), ("html", pa.string())])
+        pq.write_table(pa.Table.from_pylist(rows, types), f"{tmp_dir}/src/part-{n}.parquet")
+        jobs.run_page_results(spark, f"{tmp_dir}/src", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt", compact_every=1)
+        assert [(r.url, r.row_idx, r.placement) for r in jobs.read_page_results(spark, f"{tmp_dir}/sink").collect()] == [(url, 0, 7)]
+    assert not os.path.exists(f"{tmp_dir}/ckpt/state")
