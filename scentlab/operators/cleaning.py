@@ -10,28 +10,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentlab.functions.text import squash_ws
+from scentlab.functions.text import normal_name, squash_ws
 from scentlab.operators.rating import competition_date
 from scentlab.session import materialize
 
 NAME_COLUMNS = ["handler", "dog_call_name", "dog_full_name", "dog_breed", "location", "organizer", "coordinator"]
 
 
-def changed_spellings(participants: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, value, spelling) for values, white space already evened out, that are better written another way."""
+def _spellings(participants: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """How often each value occurs, white space already evened out, and the best spelling of those that are the ``same``."""
     values = F.array(*[F.struct(F.lit(c).alias("column"), squash_ws(c).alias("value")) for c in columns])
     counts = participants.select(F.explode(values).alias("v")).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    same = F.lower("value").alias("same")
     # The most frequent spelling; of equally frequent ones the least.
-    best = counts.groupBy("column", same).agg(F.min(F.struct((-F.col("n")).alias("order"), "value")).alias("best"))
+    best = counts.groupBy("column", F.lower("value").alias("same")).agg(F.min(F.struct((-F.col("n")).alias("order"), "value")).alias("best"))
+    return counts, best.select("column", "same", F.col("best.value").alias("spelling"))
+
+
+def changed_spellings(participants: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, spelling) for values, white space already evened out, that are better written another way."""
+    counts, best = _spellings(participants, columns)
     return (
         counts.withColumn("same", F.lower("value"))
         .join(best, ["column", "same"])
-        .filter(F.col("value") != F.col("best.value"))
-        .select("column", "value", F.col("best.value").alias("spelling"))
+        .filter(F.col("value") != F.col("spelling"))
+        .select("column", "value", "spelling")
     )
 
 
+def without_spelling(participants: DataFrame, columns: list[str] = NAME_COLUMNS) -> DataFrame:
+    """The rows with these columns in normal form. Rows are equal here exactly when they are equal in one spelling."""
+    return participants.withColumns({c: normal_name(c) for c in columns})
+
+
+def with_spelling(rows: DataFrame, participants: DataFrame) -> DataFrame:
+    """Rows from ``without_spelling`` with their names and places as ``participants`` writes them most often."""
+    columns = rows.columns
+    for c in [c for c in NAME_COLUMNS if c in columns]:
+        best = _spellings(participants, [c])[1].select(F.col("same").alias(c), "spelling")
+        rows = rows.join(best, c, "left").withColumn(c, F.col("spelling")).drop("spelling")
+    return rows.select(columns)
+
+
 def one_spelling(participants: DataFrame, columns: list[str] = NAME_COLUMNS) -> DataFrame:
     """The rows with one spelling per value of each of the columns; NULL stays NULL."""
     changed = materialize(changed_spellings(participants, columns), "spellings")

@@ -12,6 +12,8 @@ from scentlab.operators.rating import COMP, competition_date
 SEARCH = [*COMP, "section_idx"]
 # What ``learning_curve`` reads.
 CURVE_COLUMNS = [*COMP, "search_type", "comp_class", "dog_full_name", "comp_date", "points"]
+# What ``dog_strengths`` reads.
+STRENGTH_COLUMNS = [*SEARCH, "search_type", "dog_full_name", "points", "time_s"]
 
 
 def learning_curve(participants: DataFrame) -> DataFrame:

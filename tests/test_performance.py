@@ -174,3 +174,17 @@ def test_score_check_shuffles_few_columns(spark):
     shuffles = [line for line in checked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
     assert len(shuffles) == 1 and "norm_name" in shuffles[0]
     assert [r.total_rows for r in checked.collect()] == [1]
+
+
+def test_cleaning_few_columns_moves_only_these(spark, tmp_dir):
+    row = lambda seq, dog, club, points: ("b1", seq, 0, 0, "NW1", "2025-01-01", "Ås", "TSM", club, "", "Fordon", "", "Eva", "Tuva", dog, "Collie", 1, 1, points, 0, 9.5)
+    # Competition 1 holds a row twice, spelled in two ways; competition 2 is loaded again as competition 3.
+    rows = [row(1, "Lilla  Tuva", "Klubb A", 5), row(1, "lilla tuva", "klubb a", 5), row(1, "Lilla Tuva", "Klubb B", 5),
+            row(2, "LILLA TUVA", "Klubb A", 7), row(3, "Lilla Tuva", "KLUBB A", 7), row(4, "", "Klubb A", None)]
+    spark.createDataFrame(rows, schemas.PARTICIPANT).write.parquet(f"{tmp_dir}/participant_results.parquet")
+    columns = performance.STRENGTH_COLUMNS
+    found = archive_jobs.clean_participants(spark, tmp_dir, f"{tmp_dir}/few", columns=columns)
+    whole = archive_jobs.clean_participants(spark, tmp_dir, f"{tmp_dir}/whole").select(columns)
+    assert spark.read.parquet(f"{tmp_dir}/few").columns == columns
+    assert collections.Counter(map(tuple, found.collect())) == collections.Counter(map(tuple, whole.collect()))
+    assert sorted((r.comp_seq, r.dog_full_name, r.points) for r in found.collect() if r.points) == [(1, "Lilla Tuva", 5), (1, "Lilla Tuva", 5), (2, "Lilla Tuva", 7)]
